@@ -85,7 +85,11 @@ def cut_label(value: Column, edges: Sequence[float] = INCOME_BAND_EDGES,
               labels: Sequence[str] | None = None) -> Column:
     """Band label of ``cut_index``; interval text unless labels are given."""
     names = list(labels) if labels is not None else interval_labels(edges)
-    return F.element_at(F.array(*[F.lit(n) for n in names]), cut_index(value, edges) + 1)
+    idx = cut_index(value, edges)
+    expr = None
+    for i, name in enumerate(names):
+        expr = F.when(idx == i, F.lit(name)) if expr is None else expr.when(idx == i, F.lit(name))
+    return expr
 
 
 # Dependents assumed for a missing count, by age: at most 20, 21 to 30, above 30.
