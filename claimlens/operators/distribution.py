@@ -57,7 +57,8 @@ def bin_index(value: Column, lo: float, hi: float, k: int) -> Column:
     est = F.least(F.greatest(F.floor((value - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(k - 1))
     est = F.when(value < _edge(lo, width, est), est - 1).otherwise(est)
     est = F.when((est < k - 1) & (value >= _edge(lo, width, est + 1)), est + 1).otherwise(est)
-    return est.cast("int")
+    # greatest/least skip NULL, so a NULL value must be kept out explicitly.
+    return F.when(value.isNotNull(), est.cast("int"))
 
 
 def bin_layout(spark: SparkSession, lo: float, hi: float, k: int) -> DataFrame:

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimlens.operators.profile import long_form
 
@@ -122,16 +123,19 @@ def chi2_upper_tail(statistic: float, dof: int) -> float:
     return _gamma_q(dof / 2.0, statistic / 2.0)
 
 
-@F.pandas_udf("double")
-def chi2_p_value(statistic: pd.Series, dof: pd.Series) -> pd.Series:
-    """Vectorized upper tail over the (few) result rows of a test."""
-    out = []
-    for s, d in zip(statistic, dof):
-        if s is None or d is None or pd.isna(s) or pd.isna(d):
-            out.append(None)
-        else:
-            out.append(chi2_upper_tail(float(s), int(d)))
-    return pd.Series(out, dtype="float64")
+def _with_p_values(batches):
+    """Append the upper-tail p-value to batches of (..., chi2, dof) rows."""
+    for pdf in batches:
+        pdf["p_value"] = [
+            None if pd.isna(s) or pd.isna(d) else chi2_upper_tail(float(s), int(d))
+            for s, d in zip(pdf["chi2"], pdf["dof"])]
+        yield pdf
+
+
+def add_p_values(tests: DataFrame) -> DataFrame:
+    """p-values for test rows holding ``chi2`` and ``dof`` (one row per test, few rows)."""
+    schema = T.StructType(tests.schema.fields + [T.StructField("p_value", T.DoubleType(), True)])
+    return tests.mapInPandas(_with_p_values, schema)
 
 
 def _yates_term(o: Column, e: Column) -> Column:
@@ -180,7 +184,7 @@ def chi_square_tests(cells: DataFrame, key: Sequence[str], a: str, b: str,
             .when(dof == 1, F.col("_yates_nonempty") + all_empty_terms)
             .otherwise(F.greatest(F.col("_sum_o2e") - n, F.lit(0.0))))
     out = both.select(*key, chi2.alias("chi2"), dof.alias("dof"), F.col("n").cast("bigint").alias("n"))
-    out = out.withColumn("p_value", chi2_p_value(F.col("chi2"), F.col("dof")))
+    out = add_p_values(out)
     shown = [] if single else key
     return out.select(*shown, "chi2", "p_value", "dof", "n")
 
