@@ -88,4 +88,4 @@ def time_of_day(ts: Column) -> Column:
 def date_in_path(path: Column) -> Column:
     """The YYYY-MM-DD date written inside a file path, or NULL."""
     text = F.regexp_extract(path, r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    return F.when(text != "", F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))

@@ -15,7 +15,7 @@ from claimlens.operators import impute, relational
 from claimlens.operators.quantiles import quantiles
 from claimlens.plans import cleaning
 from claimlens.plans import reports as report_plans
-from claimlens.session import output_path
+from claimlens.sources.publish import publish
 from claimlens.sources.tables import policy_feed, policy_records
 
 
@@ -128,10 +128,8 @@ def cleaning_null_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_claim_workload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the seven reports computed on the cleaned table; return their row counts."""
-    cleaned_path = output_path(spark, "cleaned", "policies")
-    cleaning.clean_policies(policy_records(spark, data_dir)).write.mode("overwrite").parquet(cleaned_path)
-    cleaned = cleaning.as_report_input(spark.read.parquet(cleaned_path))
-    return report_plans.publish_reports(spark, cleaned, output_path(spark, "cleaned_reports"))
+    cleaned = publish(cleaning.clean_policies(policy_records(spark, data_dir)), "cleaned_policies")
+    return report_plans.publish_reports(cleaning.as_report_input(cleaned), prefix="cleaned_")
 
 
 _ALL = "SELECT * FROM policy_records"

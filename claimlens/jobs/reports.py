@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.plans import reports
-from claimlens.session import output_path
+from claimlens.sources.publish import publish
 from claimlens.sources.tables import policy_records
 
 
@@ -60,15 +60,12 @@ def top_bucket_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_policy_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write rejected rows with their reasons to a quarantine table and return it."""
-    path = output_path(spark, "quarantine", "invalid_policies")
-    reports.invalid_rows(policy_records(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(reports.invalid_rows(policy_records(spark, data_dir)), "invalid_policy_quarantine")
 
 
 def claim_workload_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the seven reports as tables and return each one's row count."""
-    out = output_path(spark, "reports")
-    return reports.publish_reports(spark, policy_records(spark, data_dir), out)
+    return reports.publish_reports(policy_records(spark, data_dir))
 
 
 # The policy base in SQL: repeated ids are found over all rows first.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.bands import claim_band, tenure_band
@@ -201,31 +201,29 @@ def all_reports(policies: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def publish_reports(spark: SparkSession, policies: DataFrame, out_dir: str) -> DataFrame:
-    """Write the seven reports as Parquet tables under ``out_dir``.
+def publish_reports(policies: DataFrame, prefix: str = "") -> DataFrame:
+    """Publish the seven reports as tables and return each one's row count.
 
-    The policy base is written first and the other reports read it back, so
-    the repeated-key shuffle runs once and each later report starts from a
-    stored table.  A re-run replaces every report table whole.
+    The policy base is published first and the other reports read it back, so
+    the repeated-key shuffle runs once.  Each run writes new table versions
+    and re-points the tables at them, replacing earlier report tables whole.
     """
-    import os
-    base_path = os.path.join(out_dir, "policy_base")
-    policy_base(policies).write.mode("overwrite").parquet(base_path)
-    base = spark.read.parquet(base_path)
-    reports = {
-        "portfolio_kpis": portfolio_kpis(base),
-        "segment_benchmark": segment_benchmark(base),
-        "segment_pareto": segment_pareto(policies, base),
-        "claim_deciles": claim_deciles(base),
-        "tenure_cohorts": tenure_cohorts(base),
-        "segment_stability": segment_stability(base),
+    from claimlens.sources.publish import publish
+    base = publish(policy_base(policies), prefix + "policy_base")
+    tables = {"policy_base": base}
+    builders = {
+        "portfolio_kpis": lambda: portfolio_kpis(base),
+        "segment_benchmark": lambda: segment_benchmark(base),
+        "segment_pareto": lambda: segment_pareto(policies, base),
+        "claim_deciles": lambda: claim_deciles(base),
+        "tenure_cohorts": lambda: tenure_cohorts(base),
+        "segment_stability": lambda: segment_stability(base),
     }
-    for name, df in reports.items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    for name, build in builders.items():
+        tables[name] = publish(build(), prefix + name)
     counts = None
     for name in REPORT_NAMES:
-        one = (spark.read.parquet(os.path.join(out_dir, name))
-               .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-               .select(F.lit(name).alias("report_name"), "row_count"))
+        one = tables[name].agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+            F.lit(name).alias("report_name"), "row_count")
         counts = one if counts is None else counts.unionByName(one)
     return counts

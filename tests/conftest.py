@@ -6,6 +6,7 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -67,7 +68,12 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        v = v.tz_localize(None) if v.tzinfo else v
+        return v.isoformat()
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v.replace(tzinfo=None) if v.tzinfo else v).isoformat()
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).isoformat()
     return v
 
 
