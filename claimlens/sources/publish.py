@@ -78,3 +78,36 @@ def exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` completed (its _SUCCESS marker exists)."""
     return exists(spark, os.path.join(folder, "_SUCCESS"))
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hpath)
+    return [] if found is None else [str(s.getPath().toString()) for s in found]
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch under ``root`` exactly once.
+
+    A batch id whose earlier attempt committed is skipped, so a replayed
+    batch after a restart adds nothing; an attempt that failed before its
+    commit leaves a folder without a _SUCCESS marker, which readers ignore.
+    """
+    spark = df.sparkSession
+    if _glob(spark, os.path.join(root, f"batch_{batch_id:012d}", "*", "_SUCCESS")):
+        return
+    df.write.parquet(os.path.join(root, f"batch_{batch_id:012d}", new_version()))
+
+
+def read_batches(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
+    """All committed micro-batches under ``root`` (one attempt per batch id)."""
+    chosen: dict[str, str] = {}
+    for marker in sorted(_glob(spark, os.path.join(root, "batch_*", "*", "_SUCCESS"))):
+        attempt = marker.rsplit("/", 1)[0]
+        batch = attempt.rsplit("/", 1)[0]
+        chosen.setdefault(batch, attempt)
+    if not chosen:
+        return spark.createDataFrame([], schema_ddl)
+    return spark.read.schema(schema_ddl).parquet(*sorted(chosen.values()))
