@@ -37,8 +37,11 @@ def policy_base(policies: DataFrame) -> DataFrame:
     invalid twin still disqualifies its id.
     """
     rows = policies.select(*REPORT_COLUMNS)
-    flagged = validate.validity_flags(rows).where(
-        "is_valid_duration = 1 AND is_valid_previous_claims = 1 AND is_valid_premium_amount = 1")
+    # Filter on the rules themselves (not on the 0/1 flags) so the comparisons
+    # reach the Parquet scan as pushed filters; the flags are then all 1.
+    rules = validate.validity_rules()
+    valid = rules["is_valid_duration"] & rules["is_valid_previous_claims"] & rules["is_valid_premium_amount"]
+    flagged = validate.validity_flags(rows.where(valid))
     kept = validate.drop_repeated_keys(flagged, policies.select("id"), "id")
     return kept.select(
         F.col("id").alias("policy_id"), "premium_amount", "previous_claims",
