@@ -62,8 +62,10 @@ def _regressor(spec: dict):
     if spec["kind"] == "forest":
         return RandomForestRegressor(featuresCol="_features", labelCol="_label",
                                      predictionCol="_prediction", **params)
+    # Each round is a handful of small jobs; checkpointing the error RDD every
+    # 50 rounds bounds its lineage at a fraction of the cost of every 10.
     return GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
-                        checkpointInterval=10, cacheNodeIds=True, **params)
+                        checkpointInterval=50, cacheNodeIds=False, **params)
 
 
 TIME_OF_DAY_SQL = ("CASE WHEN {c} IS NOT NULL THEN format_string('%02d:%02d:%02d.%06d', "

@@ -70,3 +70,26 @@ def exclude_equal_rows(df: DataFrame, other: DataFrame) -> DataFrame:
 def union_all(df: DataFrame, *others: DataFrame) -> DataFrame:
     """Stack frames by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), others, df)
+
+
+def list_columns(df: DataFrame) -> DataFrame:
+    """Position, name and SQL type of each column, as a small DataFrame."""
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string")
+
+
+def row_count(df: DataFrame, name: str = "total_record") -> DataFrame:
+    """One row with the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
+def concat_text(*cols: str | Column, sep: str | None = None) -> Column:
+    """Concatenate text columns (NULL if any is NULL without a separator)."""
+    cs = [F.col(c) if isinstance(c, str) else c for c in cols]
+    return F.concat(*cs) if sep is None else F.concat_ws(sep, *cs)
+
+
+def register_views(frames: Mapping[str, DataFrame]) -> None:
+    """Name intermediate relations so later SQL can build on them."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)

@@ -84,3 +84,35 @@ def test_dependents_rule_and_trim(spark):
     df = spark.createDataFrame([(x,) for x in [0.0, 2.0, 3.0, 4.0, 6.0, None]], "premium_amount double")
     kept = sorted((r[0] is None, r[0]) for r in impute.iqr_trim(df).collect())
     assert kept == [(False, 2.0), (False, 3.0), (False, 4.0), (True, None)]
+
+
+def _python_start(text):
+    """Brute-force reading of a start-date text, for comparison."""
+    import datetime
+    import re
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?"
+                     r"(Z|[+-]\d{2}:?\d{2})?", text or "")
+    if not m:
+        return None
+    try:
+        frac = int((m.group(7) or ".0")[1:].ljust(6, "0"))
+        ts = datetime.datetime(int(m.group(1)), int(m.group(2)), int(m.group(3)), int(m.group(4)),
+                               int(m.group(5)), int(m.group(6)), frac)
+    except ValueError:
+        return None
+    off = m.group(8)
+    if off and off != "Z":
+        digits = off[1:].replace(":", "")
+        minutes = int(digits[:2]) * 60 + int(digits[2:])
+        ts -= datetime.timedelta(minutes=minutes if off[0] == "+" else -minutes)
+    return ts.strftime("%H:%M:%S.%f")
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_start_time_of_day_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = {(r.source_file, r.line_no): r.start_time for r in jobs.start_time_of_day(spark, data_dir).collect()}
+    feed = spark.read.parquet(data_dir + "/policy_feed.parquet").select(
+        "source_file", "line_no", "policy_start_date").distinct().collect()
+    want = {(r.source_file, r.line_no): _python_start(r.policy_start_date) for r in feed}
+    assert got == want

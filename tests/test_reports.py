@@ -103,3 +103,10 @@ def test_quarantine_plus_base_is_input(spark, small_dir):
     bad = reports.invalid_rows(policies).count()
     good = reports.policy_base(policies).count()
     assert bad + good == policies.count()
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_quarantine_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(jobs.invalid_policy_quarantine(spark, data_dir), data_dir,
+                       jobs.INVALID_POLICY_QUARANTINE_SQL)
