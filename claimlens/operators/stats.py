@@ -1,8 +1,9 @@
 """Correlation and chi-squared independence tests.
 
-Pearson r uses the ``regr_*`` aggregates, which take only rows where both
-sides are present and give a zero spread for a constant side, so r is NULL
-there instead of an error.  Many pairs are computed in one aggregate.
+Pearson r uses Spark's ``corr`` aggregate, which takes only rows where both
+sides are present and keeps running central moments (stable at any row
+count); its NaN for a constant side is turned into NULL.  Many pairs are
+computed in one aggregate, so one scan serves the whole matrix.
 
 The chi-squared statistic needs only the non-empty cells and the margins:
 without continuity correction it is ``sum(O^2 / E) - n``; with Yates'
@@ -26,8 +27,8 @@ from claimlens.operators.profile import long_form
 
 def pearson(y: Column, x: Column) -> Column:
     """Pearson correlation over rows where both are non-NULL; NULL if either is constant."""
-    sxy = F.regr_sxy(y, x)
-    return F.try_divide(sxy, F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    r = F.corr(y, x)
+    return F.when(~F.isnan(r), r)
 
 
 def _r_and_n(y: Column, x: Column, tag: str) -> list[Column]:

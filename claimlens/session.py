@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Wide one-pass aggregates (a correlation matrix keeps six moments per
+    # pair) stay in whole-stage codegen up to this many fields.
+    "spark.sql.codegen.maxFields": "1000",
 }
 
 

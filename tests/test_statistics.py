@@ -96,3 +96,11 @@ def test_pearson_pairwise_complete(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, 4.0), (3.0, 6.0), (None, 100.0)], "a double, b double")
     r = stats.correlate_with(df, "a", ["b"], ["b"]).first()
     assert round(r.r, 9) == 1.0 and r.n_pairs == 3
+
+
+def test_pearson_constant_side_is_null(spark):
+    df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0), (4.0, None)], "a double, b double")
+    r = stats.correlate_with(df, "a", ["b"], ["b"]).first()
+    assert r.r is None and r.n_pairs == 3
+    one = spark.createDataFrame([(1.0, 2.0)], "a double, b double")
+    assert stats.correlate_with(one, "a", ["b"], ["b"]).first().r is None
