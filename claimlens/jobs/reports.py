@@ -172,5 +172,5 @@ t AS (SELECT r.*, list_filter([
         CASE WHEN previous_claims IS NULL OR previous_claims < 0 THEN 'invalid_claims' END,
         CASE WHEN premium_amount IS NULL OR premium_amount <= 0 THEN 'invalid_premium' END,
         CASE WHEN insurance_duration IS NULL OR insurance_duration < 0 THEN 'invalid_duration' END
-      ], x -> x IS NOT NULL) AS reasons FROM policy_records r)
+      ], lambda x: x IS NOT NULL) AS reasons FROM policy_records r)
 SELECT * FROM t WHERE len(reasons) > 0"""
