@@ -51,17 +51,19 @@ def parse_utc_timestamp(text: Column) -> Column:
     Text without an offset is taken as UTC; impossible dates and any other
     form give NULL.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i)
+    # Once the text matches, the first nineteen characters sit at fixed places;
+    # what follows is an optional fraction ('.' and digits) then an optional offset.
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
 
     ok = text.rlike(TIMESTAMP_PATTERN)
-    frac = F.when(part(7) == "", F.lit("")).otherwise(part(7))
-    secs = F.concat(part(6), frac).try_cast("decimal(16,6)")
-    local = F.try_make_timestamp(part(1).try_cast("int"), part(2).try_cast("int"),
-                                 part(3).try_cast("int"), part(4).try_cast("int"),
-                                 part(5).try_cast("int"), secs, F.lit("UTC"))
-    off = part(8)
-    digits = F.regexp_replace(off, "[^0-9]", "")
+    rest = F.substring(text, 20, 32)
+    off = F.regexp_replace(rest, r"^[.0-9]*", "")
+    frac = rest.substr(F.lit(1), F.length(rest) - F.length(off))
+    secs = F.concat(F.substring(text, 18, 2), frac).try_cast("decimal(16,6)")
+    local = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                 secs, F.lit("UTC"))
+    digits = F.translate(off, "Z+-:", "")
     minutes = F.when((off == "") | (off == "Z"), F.lit(0)).otherwise(
         (F.substring(digits, 1, 2).try_cast("int") * 60 + F.substring(digits, 3, 2).try_cast("int"))
         * F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)))
