@@ -23,11 +23,6 @@ DEFAULT_CONF = {
     # Wide one-pass aggregates (a correlation matrix keeps six moments per
     # pair) stay in whole-stage codegen up to this many fields.
     "spark.sql.codegen.maxFields": "1000",
-    # The JIT compiler skips methods over 8000 bytes of bytecode, so a fused
-    # stage that converts every feed column would run interpreted.  Above this
-    # size Spark drops whole-stage fusion for the stage and emits the
-    # projection as many small, compiled methods instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
