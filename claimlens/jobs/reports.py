@@ -36,6 +36,12 @@ def segment_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_pareto(policies, reports.policy_base(policies))
 
 
+def segment_pareto_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment claim shares with segment names folded, so 'Urban ' and 'urban' count as one."""
+    policies = policy_records(spark, data_dir)
+    return reports.segment_pareto(reports.fold_segments(policies), reports.policy_base(policies))
+
+
 def segment_pareto_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     policies = policy_records(spark, data_dir)
     return reports.segment_pareto(policies, reports.policy_base(policies), valid_only=True)
@@ -131,6 +137,12 @@ SEGMENT_PARETO_SQL = f"""WITH {POLICY_BASE_CTE},
 seg AS (SELECT policy_type, location, count(*) AS total_claim, sum(previous_claims) AS c
         FROM policy_records GROUP BY ALL),{_PARETO_TAIL}"""
 
+SEGMENT_PARETO_FOLDED_SQL = f"""WITH {POLICY_BASE_CTE},
+seg AS (SELECT strip_accents(lower(trim(policy_type, ' \t\n\r' || chr(160)))) AS policy_type,
+               strip_accents(lower(trim(location, ' \t\n\r' || chr(160)))) AS location,
+               count(*) AS total_claim, sum(previous_claims) AS c
+        FROM policy_records GROUP BY ALL),{_PARETO_TAIL}"""
+
 SEGMENT_PARETO_VALID_SQL = f"""WITH {POLICY_BASE_CTE},
 seg AS (SELECT policy_type, location, count(*) AS total_claim, sum(previous_claims) AS c
         FROM policy_base GROUP BY ALL),{_PARETO_TAIL}"""

@@ -16,6 +16,7 @@ CASES = [
     ("segment_benchmark", jobs.SEGMENT_BENCHMARK_SQL),
     ("segment_benchmark_folded", jobs.SEGMENT_BENCHMARK_FOLDED_SQL),
     ("segment_pareto", jobs.SEGMENT_PARETO_SQL),
+    ("segment_pareto_folded", jobs.SEGMENT_PARETO_FOLDED_SQL),
     ("segment_pareto_valid", jobs.SEGMENT_PARETO_VALID_SQL),
     ("claim_deciles", jobs.CLAIM_DECILES_SQL),
     ("top_bucket_share", jobs.TOP_BUCKET_SHARE_SQL),
