@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import containment, mixing, quality, simhash, tokens
+from claimlens.llm import containment, mixing, passages, quality, secret_scan, simhash, tokens
+from claimlens.llm.storage import new_folder
 from claimlens.sources.tables import read_table
 
 
@@ -43,3 +44,31 @@ def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary shards of all documents' token sequences in training order."""
     return tokens.training_shards(read_table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, with a digest of the plain rules' findings.
+
+    The ledger starts empty with each run, so that the result covers all texts.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    versions = docs.select(F.col("doc_id").alias("path"), F.lit(1).alias("version"),
+                           F.col("text").alias("content"))
+    found = secret_scan.scan_versions(versions, new_folder(spark, "secret-ledger"))
+    plain = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(F.col("path").alias("doc_id"), count("assign").alias("n_assign"),
+                        count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that repeat an earlier one."""
+    return passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
