@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import containment, mixing, passages, quality, secret_scan, simhash, tokens
+from claimlens.llm import (
+    containment,
+    licenses,
+    mixing,
+    neighbours,
+    passages,
+    quality,
+    secret_scan,
+    simhash,
+    tokens,
+)
 from claimlens.llm.storage import new_folder
 from claimlens.sources.tables import read_table
 
@@ -72,3 +82,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages that repeat an earlier one."""
     return passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in all documents, with the share of the notice's words and its place."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vec_id, searched among all vectors."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))

@@ -2,113 +2,134 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.llm.simhash import FOLD, xxh64_spans
 from claimlens.llm.storage import saved
 
-RUN = 3
-LONGEST = 15
-_CUT = re.compile(r"[.!?]+\s+|\n\s*")
-_WORDS = re.compile(rf"(?:\S+\s+){{{LONGEST}}}")
+SENTENCES, WORDS = 3, 24
+REACH = 3
+SLICE_BYTES = 1 << 20
 
+# Odd multipliers of two rolling hashes, with their inverses modulo 2 ** 64.
+_KEYS = [(np.uint64(m), np.uint64(pow(m, -1, 2 ** 64))) for m in (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)]
 
-def sentences(text: str) -> list[str]:
-    """Split a text into sentences that join to exactly the text again.
 
-    A sentence ends after ``.``, ``!`` or ``?`` with white space, or with a
-    line; one with 15 spaces or more is cut after every 15th word.
+def sentence_ends(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Which words end a sentence: with ``.``, ``!`` or ``?``, or as the last of a line.
+
+    So that long sentences are cut too, and in the same places wherever a passage
+    stands, a word also ends one if its hash is the smallest among its neighbours
+    within ``REACH`` words.
     """
-    ends = [m.end() for m in _CUT.finditer(text)]
-    if not ends or ends[-1] < len(text):
-        ends.append(len(text))
-    pieces, start = [], 0
-    for end in ends:
-        piece = text[start:end]
-        if piece.count(" ") >= LONGEST:
-            for m in _WORDS.finditer(piece):
-                if m.end() < len(piece):
-                    pieces.append(text[start:start + m.end() - m.start()])
-                    start += m.end() - m.start()
-        if end > start:
-            pieces.append(text[start:end])
-        start = end
-    return pieces
-
-
-def sentence_runs(docs: DataFrame, run_length: int = RUN) -> DataFrame:
-    """``doc_id``, ``place`` and a 128-bit hash for every run of consecutive sentences.
-
-    Sentences are compared in lower case with single spaces.
+    stops = np.isin(data[ends - 1], list(b".!?"))
+    lines = np.concatenate(([0], np.cumsum(data == 10)))
+    stops[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
+    padded = np.pad(words, REACH, constant_values=2 ** 64 - 1)
+    return stops | (words == np.lib.stride_tricks.sliding_window_view(padded, 2 * REACH + 1).min(1))
+
+
+def spans_of(data: np.ndarray, offsets: np.ndarray, sentences: int, least: int) -> tuple[np.ndarray, ...]:
+    """Runs of sentences in the texts between ``offsets``: text, start, end and two hashes of each."""
+    folded = FOLD[data]
+    solid = folded != 32
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(solid & ~(np.concatenate(([False], solid[:-1])) & ~edge[:-1]))
+    ends = np.flatnonzero(solid & ~(np.concatenate((solid[1:], [False])) & ~edge[1:])) + 1
+    if not len(starts):
+        return (np.zeros(0, np.int64),) * 5
+    words = xxh64_spans(folded, starts, ends)
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    stops = sentence_ends(data, starts, ends, words)
+    stops[:-1] |= rows[1:] > rows[:-1]
+    stops[-1] = True
+    after = np.flatnonzero(stops) + 1  # the word after each sentence
+    first = np.concatenate(([0], after[:-1]))
+    last = np.maximum(np.arange(len(first)) + sentences - 1, np.searchsorted(after, first + least))
+    inside = last < len(first)
+    first, last = first[inside], after[last[inside]]
+    inside = rows[first] == rows[last - 1]
+    first, last = first[inside], last[inside]
+    hashes = []
+    with np.errstate(over="ignore"):
+        for key, inverse in _KEYS:
+            powers = np.cumprod(np.full(len(words), key))
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers)))
+            hashes.append((sums[last] - sums[first]) * np.cumprod(np.full(len(words), inverse))[first])
+    texts = rows[first]
+    stop = np.append(starts, offsets[-1])[last]
+    return (texts, starts[first] - offsets[texts], np.minimum(stop, offsets[texts + 1]) - offsets[texts],
+            hashes[0].view(np.int64), hashes[1].view(np.int64))
+
+
+def sentence_spans(docs: DataFrame, sentences: int = SENTENCES, least: int = WORDS) -> DataFrame:
+    """Every run of at least ``sentences`` sentences and ``least`` words, one from each sentence on.
+
+    Returns ``doc_id``, ``text_id``, ``start`` and ``end`` in UTF-8 bytes, and a
+    128-bit hash.  A-Z count as lower case, and white space of any length is alike.
     """
+    names = ["doc_id", "text_id", "start", "end", "hash_1", "hash_2"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.random.default_rng(5).integers(0, 2 ** 63, (run_length, 2), np.uint64) * np.uint64(2) \
-            + np.uint64(1)
         for batch in batches:
-            ids, places, hashes = [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                digests = [xxhash.xxh3_128_digest(" ".join(s.lower().split()).encode())
-                           for s in sentences(text.as_py() or "")]
-                count = len(digests) - run_length + 1
-                if count < 1:
-                    continue
-                each = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
-                hashes.append(sum(each[j:j + count] * weights[j] for j in range(run_length)))
-                ids.append(np.full(count, doc_id))
-                places.append(np.arange(count, dtype=np.int32))
-            if ids:
-                both = np.concatenate(hashes).view(np.int64)
+            texts = batch.column(2).cast(pa.large_string())
+            offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+            data, row = np.frombuffer(texts.buffers()[2] or b"", np.uint8), 0
+            while row < len(texts):
+                stop = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1
+                stop = min(max(stop, row + 1), len(texts))
+                part = offsets[row:stop + 1]
+                found = spans_of(data[part[0]:part[-1]], part - part[0], sentences, least)
+                places = pa.array(found[0] + row)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(ids)), pa.array(np.concatenate(places)),
-                     pa.array(np.ascontiguousarray(both[:, 0])), pa.array(np.ascontiguousarray(both[:, 1]))],
-                    ["doc_id", "place", "hash_1", "hash_2"])
+                    [batch.column(0).take(places), batch.column(1).take(places),
+                     *[pa.array(x.astype(np.int32)) for x in found[1:3]], *map(pa.array, found[3:])], names)
+                row = stop
 
-    return (docs.select("doc_id", "text").where("doc_id is not null")
-            .mapInArrow(run, "doc_id long, place int, hash_1 long, hash_2 long"))
+    return (docs.where("doc_id is not null and text != ''")
+            .select("doc_id", F.xxhash64("text"), "text")
+            .mapInArrow(run, "doc_id long, text_id long, start int, `end` int, hash_1 long, hash_2 long"))
 
 
-def remove_repeated_passages(docs: DataFrame, run_length: int = RUN) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, least: int = WORDS) -> DataFrame:
     """Cut out the sentences that lie in a repeat of an earlier run of sentences.
 
     The first occurrence of a run, by doc_id and then by place, stays; every
     other one goes, within a document too.  Returns ``doc_id``, the remaining
-    ``text`` (NULL becomes empty) and ``n_removed``, the number of sentences cut,
-    one row per input row.  Documents without a doc_id come back uncut; rows that
-    share a doc_id and a text are cut alike.
+    ``text`` (NULL becomes empty) and ``n_removed``, the number of characters
+    cut, one row per input row.  Documents without a doc_id come back uncut;
+    rows that share a doc_id and a text are cut alike.
     """
-    runs = saved(sentence_runs(docs, run_length), "sentence-runs")
-    spot = F.struct("doc_id", "place")
-    repeated = (runs.groupBy("hash_1", "hash_2").agg(F.count("*").alias("n"), F.min(spot).alias("first"))
+    spans = saved(sentence_spans(docs, sentences, least), "spans")
+    spot = F.struct("doc_id", "text_id", "start")
+    repeated = (spans.groupBy("hash_1", "hash_2").agg(F.count("*").alias("n"), F.min(spot).alias("first"))
                 .where("n > 1").select("hash_1", "hash_2", "first"))
-    covered = saved(runs.join(repeated, ["hash_1", "hash_2"]).where(spot != F.col("first"))
-                    .select("doc_id", "place"), "repeated-runs")
-    cuts = covered.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set("place").alias("cuts"))
+    cuts = (spans.join(repeated, ["hash_1", "hash_2"]).where(spot != F.col("first"))
+            .groupBy(F.col("doc_id").alias("cut_id"), F.col("text_id").alias("cut_text"))
+            .agg(F.collect_set(F.struct("start", "end")).alias("cuts")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, gone = [], []
-            for text, places in zip(batch.column(1), batch.column(2)):
-                whole, places = text.as_py() or "", places.as_py()
-                if not places:
-                    texts.append(whole)
-                    gone.append(0)
-                    continue
-                parts = sentences(whole)
-                drop = np.zeros(len(parts), bool)
-                for place in places:
-                    drop[place:place + run_length] = True
-                texts.append("".join(s for s, d in zip(parts, drop) if not d))
-                gone.append(int(drop.sum()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(texts, pa.string()), pa.array(gone, pa.int32())],
-                ["doc_id", "text", "n_removed"])
-
-    return (docs.select("doc_id", "text").join(cuts, F.col("doc_id") == F.col("cut_id"), "left")
-            .select("doc_id", "text", "cuts")
+            texts = pc.fill_null(batch.column(1), "").to_pylist()
+            gone = np.zeros(len(texts), np.int32)
+            for row in np.flatnonzero(batch.column(2).is_valid().to_numpy(zero_copy_only=False)):
+                whole, kept, at = texts[row].encode(), [], 0
+                for start, end in sorted((c["start"], c["end"]) for c in batch.column(2)[row].as_py()):
+                    if end > at:
+                        kept.append(whole[at:max(start, at)])
+                        at = end
+                left = b"".join([*kept, whole[at:]]).decode()
+                texts[row], gone[row] = left, len(texts[row]) - len(left)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(gone)],
+                                             ["doc_id", "text", "n_removed"])
+
+    same = (F.col("doc_id") == F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_text"))
+    return (docs.select("doc_id", "text").join(cuts, same, "left").select("doc_id", "text", "cuts")
             .mapInArrow(run, "doc_id long, text string, n_removed int"))

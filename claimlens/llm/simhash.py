@@ -23,9 +23,9 @@ P1, P2, P3, P4, P5 = (np.uint64(x) for x in (
     0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
 
 # Upper-case ASCII letters become lower case, ASCII white space a plain space.
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
-_FOLD[9:14] = 32
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[65:91] += 32
+FOLD[9:14] = 32
 
 
 def _rotate(x: np.ndarray, bits: int) -> np.ndarray:
@@ -82,7 +82,7 @@ def _slice_fingerprints(data: np.ndarray, offsets: np.ndarray, length: int) -> n
     result = np.zeros(docs, np.uint64)
     if not len(data):
         return result
-    data = _FOLD[data]
+    data = FOLD[data]
     word = data != 32
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
