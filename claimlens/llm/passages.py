@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.simhash import FOLD, xxh64_spans
-from claimlens.llm.storage import saved
 
-SENTENCES, WORDS = 3, 24
-REACH = 3
+SENTENCES, WORDS = 3, 20
+REACH, LONGEST = 3, 10
 SLICE_BYTES = 1 << 20
 
 # Odd multipliers of two rolling hashes, with their inverses modulo 2 ** 64.
@@ -22,17 +21,26 @@ _KEYS = [(np.uint64(m), np.uint64(pow(m, -1, 2 ** 64))) for m in (0x9E3779B97F4A
 
 
 def sentence_ends(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Which words end a sentence: with ``.``, ``!`` or ``?``, or as the last of a line.
+    """Which words end a sentence, so that equal passages are cut in equal places wherever they stand.
 
-    So that long sentences are cut too, and in the same places wherever a passage
-    stands, a word also ends one if its hash is the smallest among its neighbours
-    within ``REACH`` words.
+    Words with ``.``, ``!`` or ``?`` and the last words of lines come first; of those
+    within ``REACH`` words of each other, the one with the smallest hash ends a
+    sentence and the others don't.  Where there are none, any word may end one.  In
+    texts that repeat a word over and over, its last repetition and every word
+    ``LONGEST`` words after an end do so too.
     """
     stops = np.isin(data[ends - 1], list(b".!?"))
     lines = np.concatenate(([0], np.cumsum(data == 10)))
     stops[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
-    padded = np.pad(words, REACH, constant_values=2 ** 64 - 1)
-    return stops | (words == np.lib.stride_tricks.sliding_window_view(padded, 2 * REACH + 1).min(1))
+    rank = (words >> np.uint64(1)) | (~stops).astype(np.uint64) << np.uint64(63)
+    near = np.lib.stride_tricks.sliding_window_view(np.pad(rank, REACH, constant_values=2 ** 64 - 1), REACH)
+    # Of equal neighbours only the first ends a sentence.
+    stops = (rank < near[:len(rank)].min(1)) & (rank <= near[REACH + 1:].min(1))
+    again = words[1:] == words[:-1]
+    stops[2:-1] |= again[1:-1] & again[:-2] & ~again[2:]
+    places = np.arange(len(rank))
+    past = places - np.maximum.accumulate(np.where(stops, places, 0))
+    return stops | ((past > 0) & (past % LONGEST == 0))
 
 
 def spans_of(data: np.ndarray, offsets: np.ndarray, sentences: int, least: int) -> tuple[np.ndarray, ...]:
@@ -105,10 +113,11 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, least:
     other one goes, within a document too.  Returns ``doc_id``, the remaining
     ``text`` (NULL becomes empty) and ``n_removed``, the number of characters
     cut, one row per input row.  Documents without a doc_id come back uncut;
-    rows that share a doc_id and a text are cut alike.
+    rows that share a doc_id and a text are cut alike.  The spans are made
+    twice, since that is cheaper than to keep them all on disk.
     """
-    spans = saved(sentence_spans(docs, sentences, least), "spans")
-    spot = F.struct("doc_id", "text_id", "start")
+    spans = sentence_spans(docs, sentences, least)
+    spot = F.struct("doc_id", "start")
     repeated = (spans.groupBy("hash_1", "hash_2").agg(F.count("*").alias("n"), F.min(spot).alias("first"))
                 .where("n > 1").select("hash_1", "hash_2", "first"))
     cuts = (spans.join(repeated, ["hash_1", "hash_2"]).where(spot != F.col("first"))
