@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.simhash import FOLD, xxh64_spans
+from claimlens.llm.storage import saved
 
 SENTENCES, WORDS = 3, 20
 REACH, LONGEST = 3, 10
@@ -118,8 +119,9 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, least:
     """
     spans = sentence_spans(docs, sentences, least)
     spot = F.struct("doc_id", "start")
-    repeated = (spans.groupBy("hash_1", "hash_2").agg(F.count("*").alias("n"), F.min(spot).alias("first"))
-                .where("n > 1").select("hash_1", "hash_2", "first"))
+    # As a table of its own, so that Spark can split the spans of a very common passage in the join.
+    repeated = saved(spans.groupBy("hash_1", "hash_2").agg(F.count("*").alias("n"), F.min(spot).alias("first"))
+                     .where("n > 1").select("hash_1", "hash_2", "first"), "repeated-spans")
     cuts = (spans.join(repeated, ["hash_1", "hash_2"]).where(spot != F.col("first"))
             .groupBy(F.col("doc_id").alias("cut_id"), F.col("text_id").alias("cut_text"))
             .agg(F.collect_set(F.struct("start", "end")).alias("cuts")))
