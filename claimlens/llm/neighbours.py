@@ -14,6 +14,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -167,12 +168,12 @@ def graph_index(vectors: DataFrame, copies: int) -> tuple[DataFrame, int]:
             packed = b"".join(same.column("vector").to_pylist())
             links, start = build_graph(np.frombuffer(packed).reshape(-1, size // 8))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([size], pa.int32()), pa.array([packed], pa.binary()),
-                 pa.array([same.column("ids").to_pylist()], pa.list_(pa.list_(pa.int64()))),
+                [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([size], pa.int32()),
+                 pa.array([packed], pa.binary()), pa.array([same.column("ids").to_pylist()], pa.list_(pa.list_(pa.int64()))),
                  pa.array([links.astype("<i4").tobytes()], pa.binary()), pa.array([start], pa.int32())],
-                ["size", "vectors", "ids", "links", "start"])
+                ["shard", "size", "vectors", "ids", "links", "start"])
 
-    return saved(dealt.mapInArrow(run, "size int, vectors binary, ids array<array<long>>, links binary, "
+    return saved(dealt.mapInArrow(run, "shard int, size int, vectors binary, ids array<array<long>>, links binary, "
                                        "start int"), "graphs"), shards
 
 
@@ -188,7 +189,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFram
     """
     spark = vectors.sparkSession
     index, shards = graph_index(vectors, count + 1)
-    spread = index.repartitionById(shards, F.pmod(F.xxhash64("links"), F.lit(shards)).cast("int"))
+    spread = index.repartitionById(shards, F.col("shard")).drop("shard")
     asked = saved(distinct_vectors(queries, 2 ** 31 - 1).select("size", "vector", F.explode("ids").alias("id")),
                   "queries")
     blocks = max(ceil(asked.count() / QUERIES_AT_ONCE), 1)

@@ -62,11 +62,14 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
         pack = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             texts = pc.fill_null(batch.column(1), "")
-            for start in range(0, len(texts), 256):
-                ids, parts, sizes, packed = batch.column(0)[start:start + 256].to_pylist(), [], [], []
+            # Slices of a megabyte or so, or of one longer text, bound the lists of ids.
+            sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) >> 20
+            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+            for start, stop in zip(cuts, cuts[1:]):
+                ids, parts, sizes, packed = batch.column(0)[start:stop].to_pylist(), [], [], []
                 rows = []
-                for doc_id, text in zip(ids, texts[start:start + 256]):
-                    tokens = np.array(model.encode(text.as_py(), num_threads=1) + [END], "<u2")
+                for doc_id, encoded in zip(ids, model.encode(texts[start:stop].to_pylist(), num_threads=1)):
+                    tokens = np.array(encoded + [END], "<u2")
                     for part, at in enumerate(range(0, len(tokens), length)):
                         piece = tokens[at:at + length]
                         rows.append(doc_id)
@@ -121,10 +124,14 @@ def training_shards(docs: DataFrame, tokenizer: str, length: int = 512, per_shar
     ``doc_ids`` of the sequences in slot order, and ``data``.  Only the last
     shard may be shorter.  An empty table gives no shards.
     """
-    placed, _ = with_slots(token_sequences(docs, tokenizer, length), key)
+    placed, total = with_slots(token_sequences(docs, tokenizer, length), key)
+    shards = max(-(-total // per_shard), 1)
+    # Slots are dense, so equal ranges of shards need no sampling.
+    ranges = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = (placed.withColumn("shard", F.floor(F.col("slot") / per_shard))
                .select("shard", "slot", "doc_id", "n_tokens", "packed")
-               .repartitionByRange("shard").sortWithinPartitions("slot"))
+               .repartitionById(ranges, F.floor(F.col("shard") * ranges / shards).cast("int"))
+               .sortWithinPartitions("slot"))
     schema = ("shard long, first_slot long, n_sequences int, stride int, n_tokens long, "
               "doc_ids array<long>, data binary")
     names = [part.split()[0] for part in schema.split(", ")]
@@ -140,8 +147,7 @@ def training_shards(docs: DataFrame, tokenizer: str, length: int = 512, per_shar
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
         for batch in batches:
-            for row in range(batch.num_rows):
-                at, _, doc_id, n_tokens, packed = (c[row].as_py() for c in batch.columns)
+            for at, _, doc_id, n_tokens, packed in zip(*(c.to_pylist() for c in batch.columns)):
                 if at != shard:
                     if slots:
                         yield finished()
