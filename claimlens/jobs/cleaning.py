@@ -59,7 +59,8 @@ def fill_credit_score_by_income_bin(spark: SparkSession, data_dir: str) -> DataF
 
 
 def fill_feedback_by_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return impute.impute_from_distribution(policy_records(spark, data_dir), "customer_feedback", seed=42)
+    policies = impute.with_row_ids(policy_records(spark, data_dir))
+    return impute.impute_from_distribution(policies, "customer_feedback", seed=42).drop(impute.ROW_ID)
 
 
 def fill_missing_duration(spark: SparkSession, data_dir: str) -> DataFrame:

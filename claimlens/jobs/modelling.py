@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import features, models, sampling
+from claimlens.operators.impute import with_row_ids
 from claimlens.plans import modelling
+from claimlens.plans.cleaning import clean_policies
 from claimlens.schema import NUMERIC_FEATURES, ORDINAL_FEATURES
-from claimlens.sources.publish import new_folder, run_folder
+from claimlens.sources.publish import committed, new_folder, run_folder
 from claimlens.sources.tables import policy_records, quote_requests, table_path
 from claimlens.sources.csv_io import write_csv
 
@@ -35,12 +37,22 @@ def model_store(spark: SparkSession, data_dir: str) -> str:
     return run_folder(spark, "models", hashlib.sha1(stamp.encode()).hexdigest()[:16])
 
 
+def _policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policy table with row ids, by which copies of a row are drawn independently."""
+    return with_row_ids(policy_records(spark, data_dir))
+
+
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.split(modelling.model_sample(policy_records(spark, data_dir)))
+    return modelling.split(modelling.model_sample(_policies(spark, data_dir), keep_id=True))
 
 
 def model_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.model_sample(policy_records(spark, data_dir))
+    return modelling.model_sample(_policies(spark, data_dir))
+
+
+def cleaned_model_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model sample drawn from the cleaned policy table, so that models learn from complete rows."""
+    return modelling.model_sample(clean_policies(_policies(spark, data_dir)))
 
 
 def train_validation_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +60,7 @@ def train_validation_test_split(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def export_sample_disjoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.export_sample(policy_records(spark, data_dir))
+    return modelling.export_sample(_policies(spark, data_dir))
 
 
 def premium_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +91,7 @@ def premium_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def _final(spark: SparkSession, data_dir: str):
     store = model_store(spark, data_dir)
     name = modelling.final_model_name(store)
-    sample = modelling.model_sample(policy_records(spark, data_dir)).persist()
+    sample = modelling.model_sample(_policies(spark, data_dir)).persist()
     if name is None:
         name = modelling.chosen_model(_comparison(spark, data_dir))
     return modelling.final_model(store, sample, name)
@@ -101,12 +113,11 @@ def final_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature lists, as written beside the saved model."""
+    """The feature lists of the policy table, written beside the saved model."""
     store = model_store(spark, data_dir)
     path = os.path.join(store, "final", "feature_manifest")
-    from claimlens.sources.publish import committed
     if not committed(spark, path):
-        final_model(spark, data_dir)
+        modelling.manifest_frame(policy_records(spark, data_dir)).coalesce(1).write.json(path)
     return spark.read.schema(
         "numeric_columns array<string>, ordinal_columns array<string>, nominal_columns array<string>"
     ).json(path)
@@ -126,7 +137,7 @@ def quote_premium_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the export sample, write it as CSV for the dashboard, return the rows."""
-    scored = models.score(modelling.export_sample(policy_records(spark, data_dir)),
+    scored = models.score(modelling.export_sample(_policies(spark, data_dir)),
                           final_model(spark, data_dir))
     folder = new_folder(spark, "exports", "scored_policies")
     write_csv(scored, folder)
@@ -182,12 +193,12 @@ def standardize_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_vs_population_premium(spark: SparkSession, data_dir: str,
-                                 n: int = sampling.REFERENCE_SAMPLE_ROWS) -> DataFrame:
+                                 n: int = modelling.SAMPLE_ROWS) -> DataFrame:
     """Premium histogram of the whole table beside a uniform sample of min(n, rows) rows."""
     from claimlens.operators.distribution import shared_bin_counts
     policies = policy_records(spark, data_dir)
     total = policies.count()
-    sample = sampling.sample_exact(policies, min(n, total), modelling.MODEL_SEED)
+    sample = sampling.sample_exact(_policies(spark, data_dir), min(n, total), modelling.MODEL_SEED)
     return shared_bin_counts(policies, sample, "premium_amount")
 
 

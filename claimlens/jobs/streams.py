@@ -17,6 +17,7 @@ from claimlens.jobs.modelling import final_model
 from claimlens.plans import reports
 from claimlens.sources import feed as feed_src
 from claimlens.sources.publish import run_folder
+from claimlens.sources.tables import table_path
 from claimlens.streaming import feed_stream, quote_stream
 
 
@@ -25,12 +26,12 @@ def _work_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def _feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    stream = feed_stream.feed_stream(spark, data_dir, "policy_feed.parquet")
+    stream = feed_stream.table_stream(spark, table_path(data_dir, "policy_feed"))
     return feed_stream.ingest_lines(stream, _work_dir(spark, data_dir, "feed_lines"))
 
 
 def _keyed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    stream = feed_stream.feed_stream(spark, data_dir, "policy_feed.parquet")
+    stream = feed_stream.table_stream(spark, table_path(data_dir, "policy_feed"))
     return feed_stream.upsert_latest(stream, _work_dir(spark, data_dir, "feed_upsert"))
 
 
@@ -53,7 +54,7 @@ def stream_portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quote_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model = final_model(spark, data_dir)
-    quotes = feed_stream.feed_stream(spark, data_dir, "quote_requests.parquet")
+    quotes = feed_stream.table_stream(spark, table_path(data_dir, "quote_requests"))
     return quote_stream.price_stream(quotes, model, _work_dir(spark, data_dir, "quote_scoring"))
 
 

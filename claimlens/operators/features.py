@@ -48,11 +48,9 @@ def ordinal_codes(df: DataFrame, key: str, levels: dict[str, list[str]],
     coded = df.select(key, *[F.col(c).alias(f"_raw_{c}") for c in levels],
                       *[level_index(F.col(c), lv).alias(c) for c, lv in levels.items()])
     if check:
-        unseen = []
-        for c in levels:
-            for r in (coded.where(F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull())
-                      .select(f"_raw_{c}").distinct().limit(5).collect()):
-                unseen.append((c, r[0]))
+        found = coded.agg(*[F.collect_set(F.when(F.col(c).isNull(), F.col(f"_raw_{c}"))).alias(c)
+                            for c in levels]).first()
+        unseen = [(c, value) for c in levels for value in sorted(found[c])]
         if unseen:
             shown = ", ".join(f"{c}={v!r}" for c, v in unseen)
             raise UnseenLevelError(f"values absent from the fitted levels: {shown}")

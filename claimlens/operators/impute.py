@@ -100,6 +100,14 @@ def impute_binned_median(df: DataFrame, col: str = "credit_score", source: str =
     return df.withColumn(col, F.coalesce(F.col(col), fill.cast(df.schema[col].dataType)))
 
 
+ROW_ID = "_row_id"
+
+
+def with_row_ids(table: DataFrame) -> DataFrame:
+    """Add ``ROW_ID`` to a table just read from Parquet files: a hash of each row's file and place."""
+    return table.withColumn(ROW_ID, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+
+
 def row_uniform(seed: int, cols: Sequence[str]) -> Column:
     """A uniform number in [0, 1) from a seeded hash of the row's values.
 
@@ -114,15 +122,16 @@ def impute_from_distribution(df: DataFrame, col: str = "customer_feedback", seed
     """Fill each missing value with an independent draw from the observed shares.
 
     The levels (few) and their shares are fitted in one aggregate; each row's
-    draw comes from a seeded hash of its own values, mapped to the cumulative
-    share ranges in label order.
+    draw comes from a seeded hash, mapped to the cumulative share ranges in label
+    order.  The hash is of ``ROW_ID`` if the rows have it, so that equal rows
+    draw independently, and of the row's values otherwise.
     """
     counts = (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
               .orderBy(col).collect())
     total = sum(r["n"] for r in counts)
     if total == 0:
         return df
-    u = row_uniform(seed, df.columns)
+    u = row_uniform(seed, [ROW_ID] if ROW_ID in df.columns else df.columns)
     cum = 0
     expr = None
     for r in counts[:-1]:

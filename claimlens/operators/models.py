@@ -62,10 +62,10 @@ def _regressor(spec: dict):
     if spec["kind"] == "forest":
         return RandomForestRegressor(featuresCol="_features", labelCol="_label",
                                      predictionCol="_prediction", **params)
-    # Each round is a handful of small jobs; checkpointing the error RDD every
-    # 50 rounds bounds its lineage at a fraction of the cost of every 10.
+    # Each round is a handful of small jobs; checkpoints every 10 rounds keep
+    # their lineage short, which saves more time than writing them takes.
     return GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
-                        checkpointInterval=50, cacheNodeIds=False, **params)
+                        checkpointInterval=10, cacheNodeIds=False, **params)
 
 
 TIME_OF_DAY_SQL = ("CASE WHEN {c} IS NOT NULL THEN format_string('%02d:%02d:%02d.%06d', "
@@ -76,11 +76,8 @@ TIME_OF_DAY_SQL = ("CASE WHEN {c} IS NOT NULL THEN format_string('%02d:%02d:%02d
 
 
 def complete_rows(df: DataFrame, roles: FeatureRoles = FeatureRoles()) -> DataFrame:
-    """Rows the model can learn from: every numeric feature and the target present."""
-    cond = F.col(roles.target).isNotNull()
-    for c in roles.numeric:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    """Rows the model can learn from: those whose target is present."""
+    return df.where(F.col(roles.target).isNotNull())
 
 
 def fit_premium_model(train: DataFrame, spec: dict, roles: FeatureRoles = FeatureRoles()) -> PipelineModel:
@@ -110,7 +107,8 @@ def fit_premium_model(train: DataFrame, spec: dict, roles: FeatureRoles = Featur
         expr = f"(CAST({c} AS DOUBLE) - {float(mean)!r})"
         if sd:
             expr = f"{expr} / {float(sd)!r}"
-        std_terms.append(f"{expr} AS _std_{c}")
+        # A missing value counts as the mean of the training rows.
+        std_terms.append(f"COALESCE({expr}, 0D) AS _std_{c}")
     # Adding 0.0 drops the indexers' nominal metadata, so trees split codes as ordered numbers.
     ord_terms = [f"_ord_{c} + 0.0 AS _code_{c}" for c in roles.ordinal]
     numeric_sql = SQLTransformer(statement="SELECT *, " + ", ".join(std_terms + ord_terms)
@@ -119,8 +117,7 @@ def fit_premium_model(train: DataFrame, spec: dict, roles: FeatureRoles = Featur
         inputCols=[f"_std_{c}" for c in roles.numeric] + [f"_code_{c}" for c in roles.ordinal]
         + [f"_hot_{c}" for c in nominal_cols],
         outputCol="_features", handleInvalid="keep")
-    usable = [f"{c} IS NOT NULL" for c in roles.numeric]
-    usable += [f"({c} IS NULL OR _ord_{c} < {len(levels[c])})" for c in roles.ordinal]
+    usable = [f"({c} IS NULL OR _ord_{c} < {len(levels[c])})" for c in roles.ordinal]
     mask = SQLTransformer(statement=(
         "SELECT *, CASE WHEN " + " AND ".join(usable)
         + f" THEN _prediction END AS {PREDICTION} FROM __THIS__"))

@@ -120,15 +120,13 @@ def value_shares(df: DataFrame, col: str) -> DataFrame:
 def crosstab(df: DataFrame, a: str, b: str, count_name: str = "row_count") -> DataFrame:
     """Counts for every pair of an ``a`` level and a ``b`` level, empty pairs as 0.
 
-    Only rows where both are non-NULL take part.  The pivot gathers the
-    distinct ``b`` levels (few, by nature of a categorical column) and the
-    unpivot turns the wide counts back into one row per pair.
+    Only rows where both are non-NULL take part, and levels are compared exactly.
+    The pairs that occur are counted first; each ``a`` level then gets a row for
+    every ``b`` level (few, by nature of a categorical column).
     """
-    both = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(a, b)
-    wide = both.groupBy(a).pivot(b).count()
-    levels = [c for c in wide.columns if c != a]
-    if not levels:
-        return both.groupBy(a, b).agg(F.count(F.lit(1)).alias(count_name))
-    long = wide.select(a, *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias(c)
-                            for c in levels])
-    return long.unpivot([a], [F.col(f"`{c}`") for c in levels], b, count_name)
+    cells = (df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+             .groupBy(a, b).agg(F.count(F.lit(1)).alias("_n")))
+    levels = cells.agg(F.collect_set(b).alias("_levels")).scalar()
+    rows = cells.groupBy(a).agg(F.map_from_entries(F.collect_list(F.struct(b, "_n"))).alias("_counts"))
+    return (rows.select(a, "_counts", F.explode(levels).alias(b))
+            .select(a, b, F.coalesce(F.try_element_at("_counts", F.col(b)), F.lit(0)).alias(count_name)))

@@ -1,6 +1,7 @@
 """Exact-size random samples and splits without a global sort.
 
-Every row gets a uniform score from a seeded hash of its values.  Taking the
+Every row gets a uniform score from a seeded hash of its place in the table's
+files, or of its values where the place is not known.  Taking the
 k rows with the smallest scores is a sample of exactly k rows, uniform
 without replacement.  Instead of ordering all rows (``orderBy().limit()``
 ends in one task), one aggregate counts rows below a few candidate score
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.operators.impute import row_uniform
+from claimlens.operators.impute import ROW_ID, row_uniform
 
 
 def _bands(cuts: Sequence[int], total: int, width: float) -> list[tuple[float, float]]:
@@ -38,12 +39,16 @@ def _bands(cuts: Sequence[int], total: int, width: float) -> list[tuple[float, f
 
 
 def rank_parts(df: DataFrame, cuts: Sequence[int], seed: int, total: int | None = None,
-               part: str = "_part") -> DataFrame:
+               part: str = "_part", keep_id: bool = False) -> DataFrame:
     """Append ``part``: rows ranked by seeded score; part i holds ranks [cuts[i-1], cuts[i]).
 
-    ``cuts`` are increasing rank positions between 0 and the row count.
+    ``cuts`` are increasing rank positions between 0 and the row count.  If ``df``
+    has the column ``ROW_ID``, scores come from it, so copies of a row are drawn
+    independently; it is dropped unless ``keep_id`` is set.
     """
-    cols = df.columns
+    if ROW_ID in df.columns and not keep_id:
+        return rank_parts(df, cuts, seed, total, part, True).drop(ROW_ID)
+    cols = [ROW_ID] if ROW_ID in df.columns else df.columns
     scored = df.withColumn("_u", row_uniform(seed, cols))
     n = scored.count() if total is None else total
     inner = [c for c in cuts if 0 < c < n]
@@ -93,12 +98,12 @@ def rank_parts(df: DataFrame, cuts: Sequence[int], seed: int, total: int | None
     return outside.unionByName(border).drop("_u")
 
 
-def sample_exact(df: DataFrame, n: int, seed: int = 101) -> DataFrame:
+def sample_exact(df: DataFrame, n: int, seed: int = 101, keep_id: bool = False) -> DataFrame:
     """Exactly ``n`` whole rows, uniform without replacement; fewer rows is an error."""
     total = df.count()
     if total < n:
         raise ValueError(f"cannot sample {n} rows from {total}")
-    return rank_parts(df, [n], seed, total).where("_part = 0").drop("_part")
+    return rank_parts(df, [n], seed, total, keep_id=keep_id).where("_part = 0").drop("_part")
 
 
 SPLIT_NAMES = ("train", "validation", "test")
@@ -114,13 +119,3 @@ def split_three_way(df: DataFrame, seed: int = 42, held_out: float = 0.4) -> Dat
     names = F.array(*[F.lit(s) for s in SPLIT_NAMES])
     return parted.withColumn("split", F.element_at(names, F.col("_part") + 1)).drop("_part")
 
-
-# Rows of the reference sample and of the table it was drawn from.
-REFERENCE_SAMPLE_ROWS = 300_000
-REFERENCE_TABLE_ROWS = 1_048_575
-
-
-def reference_sample_size(eligible: int, n: int = REFERENCE_SAMPLE_ROWS,
-                          table_rows: int = REFERENCE_TABLE_ROWS) -> int:
-    """``n`` rows, or the same fraction of a smaller table (n / table_rows of it)."""
-    return min(n, (eligible * n) // table_rows)

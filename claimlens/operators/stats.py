@@ -191,7 +191,11 @@ def chi_square_tests(cells: DataFrame, key: Sequence[str], a: str, b: str,
 
 def chi_square_screen(df: DataFrame, features: Sequence[str], target: str | Column,
                       target_name: str = "_t") -> DataFrame:
-    """Chi-squared test of each feature column against the target, one row per feature."""
+    """Chi-squared test of each feature column against the target, one row per feature.
+
+    A feature that never occurs together with the target has no table: its
+    statistic, p-value and degrees of freedom are 0, 1 and 0, as for one level.
+    """
     t = F.col(target) if isinstance(target, str) else target
     base = df.select(*[F.col(c).cast("string").alias(c) for c in features],
                      t.cast("string").alias(target_name))
@@ -199,7 +203,9 @@ def chi_square_screen(df: DataFrame, features: Sequence[str], target: str | Colu
     cells = (long.where(F.col("level").isNotNull() & F.col(target_name).isNotNull())
              .groupBy("feature", "level", target_name)
              .agg(F.count(F.lit(1)).alias("observed")))
-    return chi_square_tests(cells, ["feature"], "level", target_name)
+    tests = chi_square_tests(cells, ["feature"], "level", target_name)
+    names = df.sparkSession.createDataFrame([(c,) for c in features], "feature string")
+    return names.join(tests, "feature", "left").fillna({"chi2": 0.0, "p_value": 1.0, "dof": 0, "n": 0})
 
 
 def chi_square_cells(df: DataFrame, a: str, b: str) -> DataFrame:

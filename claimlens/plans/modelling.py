@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import models, sampling
-from claimlens.operators.relational import exclude_equal_rows
 from claimlens.schema import NOMINAL_FEATURES, NUMERIC_FEATURES, ORDINAL_FEATURES
 from claimlens.sources.publish import committed
 
+SAMPLE_ROWS = 300_000
 MODEL_SEED = 101
 SPLIT_SEED = 42
 EXPORT_SEED = 202
@@ -31,27 +31,26 @@ def eligible_rows(policies: DataFrame) -> DataFrame:
     return policies.where(F.col("premium_amount") > 0)
 
 
-def model_sample(policies: DataFrame, n: int | None = None, seed: int = MODEL_SEED) -> DataFrame:
-    """Exactly n eligible rows; by default the reference sample's size or share."""
+def model_sample(policies: DataFrame, n: int = SAMPLE_ROWS, seed: int = MODEL_SEED,
+                 keep_id: bool = False) -> DataFrame:
+    """Exactly ``n`` eligible rows, or a third of them where there are fewer than ``n``."""
     rows = eligible_rows(policies)
-    if n is None:
-        n = sampling.reference_sample_size(rows.count())
-    return sampling.sample_exact(rows, n, seed)
+    total = rows.count()
+    return sampling.sample_exact(rows, n if total >= n else total // 3, seed, keep_id)
+
 
+def export_sample(policies: DataFrame, n: int = SAMPLE_ROWS, seed: int = EXPORT_SEED,
+                  model_n: int = SAMPLE_ROWS, model_seed: int = MODEL_SEED) -> DataFrame:
+    """A second sample of ``n`` eligible rows that shares no row with the model sample.
 
-def export_sample(policies: DataFrame, n: int | None = None, seed: int = EXPORT_SEED,
-                  model_n: int | None = None, model_seed: int = MODEL_SEED) -> DataFrame:
-    """A second exact-size sample of eligible rows sharing no row with the model sample."""
+    Copies are separate rows.  Where fewer than ``n`` rows remain, all are taken.
+    """
     rows = eligible_rows(policies)
     total = rows.count()
-    if model_n is None:
-        model_n = sampling.reference_sample_size(total)
-    if n is None:
-        n = sampling.reference_sample_size(total)
-    parted = sampling.rank_parts(rows, [model_n], model_seed, total)
-    drawn = parted.where("_part = 0").drop("_part")
-    remaining = exclude_equal_rows(parted.where("_part = 1").drop("_part"), drawn)
-    return sampling.sample_exact(remaining, n, seed)
+    drawn = model_n if total >= model_n else total // 3
+    remaining = (sampling.rank_parts(rows, [drawn], model_seed, total, keep_id=True)
+                 .where("_part = 1").drop("_part"))
+    return sampling.sample_exact(remaining, min(n, total - drawn), seed)
 
 
 def split(sample: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
@@ -116,10 +115,12 @@ def holdout(store: str, train: DataFrame, test: DataFrame, comparison: DataFrame
     return name, evaluate(model, test)
 
 
-def manifest_frame(spark: SparkSession) -> DataFrame:
-    """One row: the numeric, ordinal and nominal feature lists."""
-    return spark.createDataFrame(
-        [(list(NUMERIC_FEATURES), list(ORDINAL_FEATURES), list(NOMINAL_FEATURES))],
+def manifest_frame(policies: DataFrame) -> DataFrame:
+    """One row: the numeric, ordinal and nominal features among the columns of ``policies``."""
+    lists = [[c for c in names if c in policies.columns]
+             for names in (NUMERIC_FEATURES, ORDINAL_FEATURES, NOMINAL_FEATURES)]
+    return policies.sparkSession.createDataFrame(
+        [tuple(lists)],
         "numeric_columns array<string>, ordinal_columns array<string>, nominal_columns array<string>")
 
 
@@ -132,7 +133,7 @@ def final_model(store: str, sample: DataFrame, name: str,
     model = _load_or_fit(path, lambda: models.fit_premium_model(sample, specs[name]))
     manifest = os.path.join(store, "final", "feature_manifest")
     if not committed(spark, manifest):
-        manifest_frame(spark).coalesce(1).write.json(manifest)
+        manifest_frame(sample).coalesce(1).write.json(manifest)
     info = os.path.join(store, "final", "info")
     if not committed(spark, info):
         spark.createDataFrame([(json.dumps({"model": name}),)], "value string") \

@@ -52,6 +52,11 @@ def publish(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     path = output_path(spark, "tables", name, new_version())
     df.write.format(fmt).save(path)
     qualified = table_name(name)
+    if spark.catalog.tableExists(qualified) and spark.table(qualified).schema == df.schema:
+        # Re-pointing keeps the table readable throughout.
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(qualified)
+        return spark.table(qualified)
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{path}'")
     return spark.table(qualified)
@@ -75,6 +80,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on the file system Spark reads from."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` completed (its _SUCCESS marker exists)."""
     return exists(spark, os.path.join(folder, "_SUCCESS"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.convert import date_in_path, utc_date
 from claimlens.schema import POLICY_COLUMNS
 from claimlens.sources import feed as feed_src
-from claimlens.sources.publish import read_batches, write_batch
+from claimlens.sources.publish import is_folder, read_batches, write_batch
 
 LINES_DDL = ("source_file string, line_no bigint, received_at timestamp, arrival_date date, "
              "late boolean, id_text string, policy_type string, location string, claims int")
@@ -44,6 +44,13 @@ def feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table as a stream, be it one file or a folder of part files."""
+    if is_folder(spark, path):
+        return feed_stream(spark, path)
+    return feed_stream(spark, *os.path.split(path))
+
+
 def _run(query_df: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
     q = (query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
          .foreachBatch(sink).trigger(availableNow=True).start())

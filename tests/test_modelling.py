@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens.jobs import exports, modelling as jobs
-from claimlens.operators import models, sampling
+from claimlens.operators import features, models, sampling
+from claimlens.operators.impute import with_row_ids
 from claimlens.plans import modelling
 from claimlens.sources.csv_io import csv_load, csv_scan, read_csv, write_csv
 from claimlens.sources.tables import policy_records
@@ -120,3 +121,32 @@ def test_small_model_beats_the_mean_and_reloads(spark, small_dir, tmp_path):
     odd = quotes.limit(5).withColumn("location", F.lit("Atlantis"))
     assert models.score(odd, model).where("predicted_premium IS NOT NULL").count() == 0
     assert widowed.count() == 0 or models.score(widowed, model).count() == widowed.count()
+
+
+def test_copies_are_drawn_independently(spark, tmp_path):
+    path = str(tmp_path / "copies")
+    spark.range(3).selectExpr("id", "10.0D as premium_amount").crossJoin(spark.range(400).select()).write.parquet(path)
+    rows = with_row_ids(spark.read.parquet(path))
+    drawn = {r["id"]: r["count"] for r in modelling.model_sample(rows, n=600).groupBy("id").count().collect()}
+    assert sum(drawn.values()) == 600 and all(150 <= n <= 250 for n in drawn.values())
+    rest = modelling.export_sample(rows, n=1_000, model_n=600).groupBy("id").count().collect()
+    assert {r["id"]: r["count"] for r in rest} == {i: 400 - n for i, n in drawn.items()}
+    assert modelling.model_sample(rows).count() == 400
+
+
+def test_cleaned_sample_has_complete_features(spark, small_dir):
+    sample = jobs.cleaned_model_sample(spark, small_dir)
+    assert sample.columns == policy_records(spark, small_dir).columns and sample.count() > 100
+    assert sample.where("age is null or occupation is null or health_score is null or premium_amount <= 0").isEmpty()
+
+
+def test_feature_manifest_needs_no_model(spark, small_dir):
+    row = jobs.feature_manifest(spark, small_dir).first()
+    assert [len(x) for x in row] == [8, 7, 4]
+
+
+def test_all_unseen_levels_are_reported(spark):
+    rows = spark.createDataFrame([(i, f"level{i}") for i in range(9)], "id long, a string")
+    with pytest.raises(features.UnseenLevelError) as error:
+        features.ordinal_codes(rows, "id", {"a": ["level0"]})
+    assert all(f"level{i}" in str(error.value) for i in range(1, 9))

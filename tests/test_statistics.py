@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens.jobs import statistics as jobs
-from claimlens.operators import stats
+from claimlens.operators import profile, stats
 from claimlens.operators.distribution import qcut_index, quantile_edges
 from claimlens.sources.tables import policy_records
 from tests.conftest import assert_matches_sql
@@ -104,3 +104,12 @@ def test_pearson_constant_side_is_null(spark):
     assert r.r is None and r.n_pairs == 3
     one = spark.createDataFrame([(1.0, 2.0)], "a double, b double")
     assert stats.correlate_with(one, "a", ["b"], ["b"]).first().r is None
+
+
+def test_levels_that_differ_in_case_and_columns_without_values(spark):
+    rows = [("x", "Good", None), ("x", "good", None), ("y", "Good", None), ("y", None, None)]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    got = {(r.a, r.b): r.row_count for r in profile.crosstab(df, "a", "b").collect()}
+    assert got == {("x", "Good"): 1, ("x", "good"): 1, ("y", "Good"): 1, ("y", "good"): 0}
+    screen = {r.feature: (r.chi2, r.p_value, r.dof, r.n) for r in stats.chi_square_screen(df, ["a", "c"], "b").collect()}
+    assert screen["c"] == (0.0, 1.0, 0, 0) and screen["a"][2:] == (1, 3)

@@ -42,3 +42,15 @@ def test_late_and_repeated_delivery_in_several_files(spark, small_dir, tmp_path)
     feed.where(F.col("line_no") > cut).write.parquet(os.path.join(folder, "c"))
     keyed = feed_stream.upsert_latest(feed_stream.feed_stream(spark, os.path.join(folder, "*")), work)
     assert_frames_match(keyed, duck(small_dir, jobs.FEED_STREAM_UPSERT_SQL))
+
+
+def test_streams_read_tables_of_many_files_and_resume(spark, small_dir, tmp_path):
+    feed = spark.read.parquet(os.path.join(small_dir, "policy_feed.parquet"))
+    table = str(tmp_path / "policy_feed.parquet")
+    early = F.pmod(F.xxhash64("source_file"), F.lit(2)) == 0
+    feed.where(early).repartition(3).write.parquet(table)
+    for name, _ in CASES:
+        getattr(jobs, name)(spark, str(tmp_path))
+    feed.where(~early).repartition(2).write.mode("append").parquet(table)
+    for name, sql in CASES:
+        assert_frames_match(getattr(jobs, name)(spark, str(tmp_path)), duck(small_dir, sql))
