@@ -126,8 +126,8 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
 def notices(index: TemplateIndex, text: str, places: np.ndarray, grams: list[int],
             coverage: float) -> list[tuple[str, float, int, int]]:
     """Align the templates that share fingerprints with a text at the diagonals of their hits."""
-    tokens = list(_WORD.finditer(text.lower()))
-    words = [m.group() for m in tokens]
+    tokens = list(_WORD.finditer(text))
+    words = [m.group().lower() for m in tokens]
     starts = {(name, int(place) - offset)
               for place, gram in zip(places, grams) for name, offset in index.places[gram]}
     found, last = [], {}

@@ -10,7 +10,7 @@ def test_notices_are_found_where_they_stand(spark):
     changed = mit.replace("restriction", "any restriction").replace("free of charge", "at no charge")
     filler = "plain words about nothing at all, in any order and of any kind. " * 300
     rows = [(1, filler + mit + " " + filler), (2, filler + changed), (3, filler), (4, None), (5, ""), (6, mit[:200]),
-            (7, "Ünïcode 😀 Licensed under the Apache License, Version 2.0. " * 2), (None, "All rights reserved.")]
+            (7, "Ünïcode 😀 İİİ Licensed under the Apache License, Version 2.0. " * 2), (None, "All rights reserved.")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, license string")
     texts, got = dict(rows), {}
     for r in licenses.find_licenses(docs).collect():
