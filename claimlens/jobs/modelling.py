@@ -16,25 +16,19 @@ from claimlens.plans import modelling
 from claimlens.plans.cleaning import clean_policies
 from claimlens.schema import NUMERIC_FEATURES, ORDINAL_FEATURES
 from claimlens.sources.publish import committed, new_folder, run_folder
-from claimlens.sources.tables import policy_records, quote_requests, table_path
+from claimlens.sources.tables import policy_records, quote_requests
 from claimlens.sources.csv_io import write_csv
 
 NOMINAL_TEXT = ["gender", "marital_status", "smoking_status"]
 
 
 def model_store(spark: SparkSession, data_dir: str) -> str:
-    """Stable model store folder for the policy table in ``data_dir``."""
-    path = table_path(data_dir, "policy_records")
-    stamp = path
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        status = fs.getFileStatus(hpath)
-        stamp = f"{path}:{status.getLen()}:{status.getModificationTime()}"
-    except Exception:
-        pass
-    return run_folder(spark, "models", hashlib.sha1(stamp.encode()).hexdigest()[:16])
+    """Model store folder of the policy table's present files: other files, another folder."""
+    files = policy_records(spark, data_dir).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    names = F.xxhash64("file_path", "file_size", "file_modification_time")
+    stamp = files.agg(F.count("*"), F.sum(names.cast("decimal(38,0)"))).first()
+    return run_folder(spark, "models", hashlib.sha1(repr(tuple(stamp)).encode()).hexdigest()[:16])
 
 
 def _policies(spark: SparkSession, data_dir: str) -> DataFrame:

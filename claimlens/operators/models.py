@@ -3,35 +3,35 @@
 A fitted premium model is one ``PipelineModel``:
 
 1. the start instant becomes its UTC time of day (a text category);
-2. ordinal text columns get alphabetical codes (``StringIndexer``), used by
-   the trees as ordered numbers;
-3. nominal columns get one indicator per level (``StringIndexer`` then
-   ``OneHotEncoder`` with the unseen slot dropped, so an unseen level is an
-   all-zero vector);
-4. numeric columns are standardized with the training rows' mean and
-   population deviation (literals in a ``SQLTransformer``);
+2. ordinal text columns get alphabetical codes, used by the trees as ordered
+   numbers;
+3. numeric columns are standardized with the training rows' mean and
+   population deviation (literals in a ``SQLTransformer``); a missing value
+   counts as the mean;
+4. nominal columns get one indicator per level; an unseen level has none;
 5. a ``VectorAssembler`` and the regressor;
-6. ``predicted_premium``: the prediction where the model can take the row,
-   NULL where a numeric feature is NULL or an ordinal value is unseen.
+6. ``predicted_premium``: the prediction, or NULL where an ordinal value is
+   unseen.
 
-Encoders and statistics are fitted on the training rows only; rows with a
-NULL numeric feature are left out of fitting.
+Encoders and statistics are fitted on the training rows only.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.operators.features import fit_levels, fit_standardizer
 from claimlens.schema import NOMINAL_FEATURES, NUMERIC_FEATURES, ORDINAL_FEATURES, TARGET
+from claimlens.session import ensure_checkpoint_dir
 
 PREDICTION = "predicted_premium"
+LEAST_LEVEL_ROWS = 20
 
 
 @dataclass(frozen=True)
@@ -80,31 +80,44 @@ def complete_rows(df: DataFrame, roles: FeatureRoles = FeatureRoles()) -> DataFr
     return df.where(F.col(roles.target).isNotNull())
 
 
-def fit_premium_model(train: DataFrame, spec: dict, roles: FeatureRoles = FeatureRoles()) -> PipelineModel:
-    """Fit encoders and one regressor on the training rows."""
+@dataclass(frozen=True)
+class EncodedRows:
+    """Training rows as ``_features`` and ``_label``, with the stages around a regressor."""
+
+    rows: DataFrame
+    before: list[Transformer]
+    after: Transformer
+
+
+def _common_levels(rows: DataFrame, column: str, least: int) -> list[str]:
+    """Levels that ``least`` rows or more hold, sorted; at most one per ``least`` rows."""
+    found = rows.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") >= least)
+    return sorted(r[0] for r in found.select(column).collect())
+
+
+def encode_rows(train: DataFrame, roles: FeatureRoles = FeatureRoles()) -> EncodedRows:
+    """Fit the encoders on the training rows and write the encoded rows for the regressors.
+
+    Start times are instants with microseconds, nearly all of them different.  A
+    start time gets an indicator when ``LEAST_LEVEL_ROWS`` rows share it: trees keep
+    a number per row and feature, so one indicator per row would take rows squared.
+    """
+    ensure_checkpoint_dir(train.sparkSession)
     rows = complete_rows(train, roles)
-    # Boosting runs about ten small jobs per round; few, well-filled partitions
-    # keep per-task overhead from dominating (one partition per ~100k rows).
-    n_rows = rows.count()
-    parallel = rows.sparkSession.sparkContext.defaultParallelism
-    rows = rows.coalesce(max(1, min(parallel, -(-n_rows // 100_000)))).persist()
     stats = fit_standardizer(rows, roles.numeric)
-    levels = fit_levels(rows, roles.ordinal)
-    nominal_cols = [("start_time" if c == roles.instant else c) for c in roles.nominal]
     prep = SQLTransformer(statement="SELECT *, " + TIME_OF_DAY_SQL.format(c=roles.instant)
                           + " AS start_time FROM __THIS__")
-    ordinal_idx = StringIndexer(inputCols=list(roles.ordinal),
-                                outputCols=[f"_ord_{c}" for c in roles.ordinal],
-                                stringOrderType="alphabetAsc", handleInvalid="keep")
-    nominal_idx = StringIndexer(inputCols=nominal_cols, outputCols=[f"_nom_{c}" for c in nominal_cols],
-                                stringOrderType="alphabetAsc", handleInvalid="keep")
-    one_hot = OneHotEncoder(inputCols=[f"_nom_{c}" for c in nominal_cols],
-                            outputCols=[f"_hot_{c}" for c in nominal_cols],
-                            dropLast=True, handleInvalid="keep")
+    rows = prep.transform(rows.withColumn("_label", F.col(roles.target).cast("double")))
+    levels = fit_levels(rows, roles.ordinal)
+    nominal = {c: _common_levels(rows, c, 1) for c in roles.nominal if c != roles.instant}
+    if roles.instant in roles.nominal:
+        nominal["start_time"] = _common_levels(rows, "start_time", LEAST_LEVEL_ROWS)
+    nominal = {c: found for c, found in nominal.items() if found}
+    ordinal_idx = [StringIndexerModel.from_labels(levels[c], c, f"_ord_{c}", "keep") for c in roles.ordinal]
     std_terms = []
     for c in roles.numeric:
         mean, sd = stats[c]
-        expr = f"(CAST({c} AS DOUBLE) - {float(mean)!r})"
+        expr = f"(CAST({c} AS DOUBLE) - {float(mean or 0)!r})"
         if sd:
             expr = f"{expr} / {float(sd)!r}"
         # A missing value counts as the mean of the training rows.
@@ -113,19 +126,43 @@ def fit_premium_model(train: DataFrame, spec: dict, roles: FeatureRoles = Featur
     ord_terms = [f"_ord_{c} + 0.0 AS _code_{c}" for c in roles.ordinal]
     numeric_sql = SQLTransformer(statement="SELECT *, " + ", ".join(std_terms + ord_terms)
                                  + " FROM __THIS__")
-    assembler = VectorAssembler(
+    stages = [prep, *ordinal_idx, numeric_sql]
+    if nominal:
+        nominal_idx = [StringIndexerModel.from_labels(found, c, f"_nom_{c}", "keep")
+                       for c, found in nominal.items()]
+        # The last index stands for NULL and unseen levels; it gets no indicator.
+        one_hot = OneHotEncoder(inputCols=[f"_nom_{c}" for c in nominal],
+                                outputCols=[f"_hot_{c}" for c in nominal], dropLast=True)
+        stages += [*nominal_idx, one_hot.fit(PipelineModel(nominal_idx).transform(rows))]
+    stages.append(VectorAssembler(
         inputCols=[f"_std_{c}" for c in roles.numeric] + [f"_code_{c}" for c in roles.ordinal]
-        + [f"_hot_{c}" for c in nominal_cols],
-        outputCol="_features", handleInvalid="keep")
+        + [f"_hot_{c}" for c in nominal],
+        outputCol="_features", handleInvalid="keep"))
     usable = [f"({c} IS NULL OR _ord_{c} < {len(levels[c])})" for c in roles.ordinal]
     mask = SQLTransformer(statement=(
         "SELECT *, CASE WHEN " + " AND ".join(usable)
         + f" THEN _prediction END AS {PREDICTION} FROM __THIS__"))
-    pipeline = Pipeline(stages=[prep, ordinal_idx, nominal_idx, one_hot, numeric_sql, assembler,
-                                _regressor(spec), mask])
-    model = pipeline.fit(rows.withColumn("_label", F.col(roles.target).cast("double")))
-    rows.unpersist()
-    return model
+    encoded = PipelineModel(stages[1:]).transform(rows).select("_features", "_label").checkpoint()
+    return EncodedRows(encoded, stages, mask)
+
+
+def fit_regressor(encoded: EncodedRows, spec: dict) -> PipelineModel:
+    """Fit one regressor on encoded rows; the result takes rows as they were before encoding."""
+    rows, parallel = encoded.rows, encoded.rows.sparkSession.sparkContext.defaultParallelism
+    if spec["kind"] == "forest":
+        # A forest grows many trees in few, large jobs.
+        rows = rows.repartition(parallel)
+    else:
+        # Boosting runs a small job per tree level and round; few, well-filled partitions
+        # keep per-task overhead from dominating (one partition per ~100k rows).
+        rows = rows.coalesce(max(1, min(parallel, -(-rows.count() // 100_000))))
+    regressor = _regressor(spec).fit(rows)
+    return PipelineModel([*encoded.before, regressor, encoded.after])
+
+
+def fit_premium_model(train: DataFrame, spec: dict, roles: FeatureRoles = FeatureRoles()) -> PipelineModel:
+    """Fit encoders and one regressor on the training rows."""
+    return fit_regressor(encode_rows(train, roles), spec)
 
 
 def score(df: DataFrame, model: PipelineModel) -> DataFrame:

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,38 +60,42 @@ def split(sample: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 
 def evaluate(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return models.regression_metrics(models.score(rows, model))
+    """Errors over all rows; an ordinal value unseen in training counts as one above the highest code."""
+    return models.regression_metrics(model.transform(rows), prediction="_prediction")
 
 
-def _save(model: PipelineModel, path: str) -> None:
+def _save(spark: SparkSession, model: PipelineModel, path: str) -> None:
     model.write().save(path)
-    spark = SparkSession.getActiveSession()
     spark.createDataFrame([("saved",)], "value string").coalesce(1).write.text(path + "_done")
 
 
-def _load_or_fit(path: str, fit) -> PipelineModel:
-    spark = SparkSession.getActiveSession()
+def _load_or_fit(spark: SparkSession, path: str, fit) -> PipelineModel:
     if committed(spark, path + "_done"):
         return PipelineModel.load(path)
     model = fit()
-    _save(model, path)
+    _save(spark, model, path)
     return PipelineModel.load(path)
 
 
 def compare_models(store: str, train: DataFrame, validation: DataFrame,
                    specs: dict[str, dict] | None = None) -> DataFrame:
-    """Fit each candidate on the training rows; metrics on the validation rows."""
+    """Fit all candidates at the same time on the training rows; metrics on the validation rows."""
     spark = train.sparkSession
     specs = models.model_specs() if specs is None else specs
     out = os.path.join(store, "comparison")
     if committed(spark, out):
         return spark.read.parquet(out)
-    parts = []
-    for name, spec in specs.items():
-        model = _load_or_fit(os.path.join(store, "candidates", name),
-                             lambda spec=spec: models.fit_premium_model(train, spec))
+    encoded = models.encode_rows(train)
+
+    def measured(name: str) -> tuple:
+        model = _load_or_fit(spark, os.path.join(store, "candidates", name),
+                             lambda: models.fit_regressor(encoded, specs[name]))
         m = evaluate(model, validation).first()
-        parts.append((name, m["n"], m["mae"], m["rmse"], m["rmsle"]))
+        return name, m["n"], m["mae"], m["rmse"], m["rmsle"]
+
+    # Boosting waits for many small jobs, which leaves room for the other fits.
+    with ThreadPoolExecutor(len(specs)) as pool:
+        parts = list(pool.map(inheritable_thread_target(spark)(measured), specs))
     spark.createDataFrame(parts, "model string, n bigint, mae double, rmse double, rmsle double") \
         .coalesce(1).write.parquet(out)
     return spark.read.parquet(out)
@@ -110,7 +116,7 @@ def holdout(store: str, train: DataFrame, test: DataFrame, comparison: DataFrame
     """
     specs = models.model_specs() if specs is None else specs
     name = chosen_model(comparison)
-    model = _load_or_fit(os.path.join(store, "candidates", name),
+    model = _load_or_fit(train.sparkSession, os.path.join(store, "candidates", name),
                          lambda: models.fit_premium_model(train, specs[name]))
     return name, evaluate(model, test)
 
@@ -130,7 +136,7 @@ def final_model(store: str, sample: DataFrame, name: str,
     spark = sample.sparkSession
     specs = models.model_specs() if specs is None else specs
     path = os.path.join(store, "final", "model")
-    model = _load_or_fit(path, lambda: models.fit_premium_model(sample, specs[name]))
+    model = _load_or_fit(spark, path, lambda: models.fit_premium_model(sample, specs[name]))
     manifest = os.path.join(store, "final", "feature_manifest")
     if not committed(spark, manifest):
         manifest_frame(sample).coalesce(1).write.json(manifest)

@@ -123,6 +123,27 @@ def test_small_model_beats_the_mean_and_reloads(spark, small_dir, tmp_path):
     assert widowed.count() == 0 or models.score(widowed, model).count() == widowed.count()
 
 
+def test_workflow_compares_tests_and_refits(spark, small_dir, tmp_path):
+    sample = modelling.model_sample(policy_records(spark, small_dir), n=600)
+    parts = modelling.split(sample).persist()
+    train, validation, test = (parts.where(F.col("split") == name) for name in ("train", "validation", "test"))
+    specs, store = models.model_specs(scale=0.02), str(tmp_path / "store")
+    comparison = modelling.compare_models(store, train, validation, specs)
+    rows = {r["model"]: r for r in comparison.collect()}
+    assert set(rows) == set(specs) and all(r["n"] == 120 for r in rows.values())
+    name, metrics = modelling.holdout(store, train, test, comparison, specs)
+    assert name == min(rows, key=lambda m: rows[m]["rmsle"]) and metrics.first()["n"] == 120
+    _, summary = modelling.final_model(store, sample, name, specs)
+    assert summary.first()["n_training_rows"] == 600 and modelling.final_model_name(store) == name
+
+
+def test_a_start_time_gets_an_indicator_when_many_rows_share_it(spark, small_dir):
+    rows = policy_records(spark, small_dir).where("premium_amount > 0").limit(200)
+    shared = rows.withColumn("policy_start_date", F.expr("timestamp'2024-01-01 08:00:00' + make_dt_interval(id % 9)"))
+    sizes = [models.encode_rows(r).rows.first()["_features"].size for r in (rows, shared)]
+    assert sizes[1] == sizes[0] + 1
+
+
 def test_copies_are_drawn_independently(spark, tmp_path):
     path = str(tmp_path / "copies")
     spark.range(3).selectExpr("id", "10.0D as premium_amount").crossJoin(spark.range(400).select()).write.parquet(path)
