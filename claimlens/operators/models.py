@@ -148,14 +148,10 @@ def encode_rows(train: DataFrame, roles: FeatureRoles = FeatureRoles()) -> Encod
 
 def fit_regressor(encoded: EncodedRows, spec: dict) -> PipelineModel:
     """Fit one regressor on encoded rows; the result takes rows as they were before encoding."""
+    # Boosting runs a small job per tree level and round, and every task of a forest holds
+    # a few hundred MB of sums; few, well-filled partitions (~100k rows) suit both.
     rows, parallel = encoded.rows, encoded.rows.sparkSession.sparkContext.defaultParallelism
-    if spec["kind"] == "forest":
-        # A forest grows many trees in few, large jobs.
-        rows = rows.repartition(parallel)
-    else:
-        # Boosting runs a small job per tree level and round; few, well-filled partitions
-        # keep per-task overhead from dominating (one partition per ~100k rows).
-        rows = rows.coalesce(max(1, min(parallel, -(-rows.count() // 100_000))))
+    rows = rows.coalesce(max(1, min(parallel, -(-rows.count() // 100_000))))
     regressor = _regressor(spec).fit(rows)
     return PipelineModel([*encoded.before, regressor, encoded.after])
 
