@@ -52,7 +52,9 @@ def model_specs(scale: float = 1.0) -> dict[str, dict]:
         "random_forest": dict(kind="forest", numTrees=n(200), maxDepth=12,
                               featureSubsetStrategy="all", seed=42),
         "boosted_subsampled": dict(kind="boosted", maxIter=n(100), stepSize=0.05, maxDepth=6,
-                                   subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42),
+                                   subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42,
+                                   # Leaves have no penalty on their size here; enough rows steady them.
+                                   minInstancesPerNode=20),
         "boosted_deep": dict(kind="boosted", maxIter=n(600), stepSize=0.05, maxDepth=8, seed=42),
     }
 
