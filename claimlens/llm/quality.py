@@ -22,6 +22,7 @@ from claimlens.llm.storage import saved
 FEATURES = ["words", "word_length", "upper", "digits", "marks", "rare_marks", "accents",
             "distinct", "top_word", "echo", "entropy", "line_words"]
 WEIGHT_OF_POOLED, WEIGHT_OF_DIAGONAL, WIDEST = 0.1, 0.05, 8.0
+EXTRA_WORDS, EXTRA_LETTERS, PLAIN_ENTROPY = 20, 120, 2.9
 
 _BYTE = np.arange(256)
 _UPPER = (_BYTE >= 65) & (_BYTE <= 90)
@@ -36,7 +37,9 @@ def text_statistics(text: bytes) -> list[float]:
     """Transformed statistics of one whole UTF-8 text, in the order of ``FEATURES``.
 
     Sizes are logarithms, shares are square roots, which spreads small shares
-    and makes both closer to normal.  An empty text has zeros throughout.
+    and makes both closer to normal.  Shares and entropy are taken of a text lengthened by
+    ``EXTRA_WORDS`` plain words, as a few words alone give shares that scatter
+    widely whatever the quality.  An empty text has zeros throughout.
     """
     words = text.split()
     if not words:
@@ -49,13 +52,16 @@ def text_statistics(text: bytes) -> list[float]:
         seen[word] = seen.get(word, 0) + 1
     echo = sum(a == b for a, b in zip(words, words[1:]))
     n = len(words)
-    return [np.log1p(n), np.log(solid / n),
-            np.sqrt(counts[_UPPER].sum() / solid), np.sqrt(counts[_DIGIT].sum() / solid),
-            np.sqrt(counts[_MARK].sum() / solid),
-            np.sqrt(counts[_MARK & ~_COMMON_MARKS].sum() / solid),
-            np.sqrt(counts[128:].sum() / solid),
-            np.log1p(len(seen)) / np.log1p(n), np.sqrt(max(seen.values()) / n),
-            np.sqrt(echo / n), float(-(shares * np.log(shares)).sum()),
+    longer, letters = n + EXTRA_WORDS, solid + EXTRA_LETTERS
+    known = len(text) / (len(text) + EXTRA_LETTERS)
+    entropy = known * float(-(shares * np.log(shares)).sum()) + (1 - known) * PLAIN_ENTROPY
+    return [np.log1p(n), np.log((solid + 5 * EXTRA_WORDS) / longer),
+            np.sqrt(counts[_UPPER].sum() / letters), np.sqrt(counts[_DIGIT].sum() / letters),
+            np.sqrt(counts[_MARK].sum() / letters),
+            np.sqrt(counts[_MARK & ~_COMMON_MARKS].sum() / letters),
+            np.sqrt(counts[128:].sum() / letters),
+            np.log1p(len(seen) + EXTRA_WORDS) / np.log1p(longer),
+            np.sqrt((max(seen.values()) - 1) / longer), np.sqrt(echo / longer), entropy,
             np.log1p(n / (counts[10] + 1))]
 
 

@@ -13,7 +13,6 @@ from claimlens.llm import containment, jobs, mixing, quality, simhash, tokens
 from claimlens.llm.storage import saved
 from claimlens.sources.tables import read_table
 
-REJECT_BELOW = 0.45
 SHINGLE_WORDS, MOST_BITS = 4, 4
 
 
@@ -24,9 +23,9 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier clearly rejects; close calls stay."""
+    """Drop all documents that the quality classifier rejects."""
     scores = quality.classify(docs, read_table(spark, data_dir, "labels"))
-    return _without(docs, saved(scores.where(f"score < {REJECT_BELOW}"), "rejected"))
+    return _without(docs, saved(scores.where("predicted = 0"), "rejected"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

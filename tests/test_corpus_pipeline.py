@@ -1,0 +1,18 @@
+"""Stages of the corpus pipeline drop what they should and nothing beside it."""
+
+from __future__ import annotations
+
+import os
+
+import corpus_pipeline
+from claimlens.llm import quality
+from tests.conftest import data_root
+
+
+def test_all_rejected_documents_go_and_clean_ones_stay(spark):
+    folder = os.path.join(data_root(), "sf0.1")
+    docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
+    kept = {r.doc_id for r in corpus_pipeline.drop_low_quality(spark, docs, folder).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in quality.classify(docs, labels).where("predicted = 1").collect()}
+    unseen = labels.where(quality.held_out(labels["doc_id"])).join(docs, "doc_id").collect()
+    assert {r.doc_id for r in unseen if r.quality == 1} == {r.doc_id for r in unseen} & kept
