@@ -30,7 +30,7 @@ def tokenizer_path(name: str = "piece_bpe_32k.model") -> str:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; a third of the labels stays out of the fit for testing."""
     return quality.classify(read_table(spark, data_dir, "documents"),
-                            read_table(spark, data_dir, "labels"))
+                            read_table(spark, data_dir, "labels")).drop("row_id")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

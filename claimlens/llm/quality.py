@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.storage import saved
+from claimlens.llm.text import row_id
 
 FEATURES = ["words", "word_length", "upper", "digits", "marks", "rare_marks", "accents",
             "distinct", "top_word", "echo", "entropy", "line_words"]
@@ -37,9 +38,9 @@ def text_statistics(text: bytes) -> list[float]:
     """Transformed statistics of one whole UTF-8 text, in the order of ``FEATURES``.
 
     Sizes are logarithms, shares are square roots, which spreads small shares
-    and makes both closer to normal.  Shares and entropy are taken of a text lengthened by
-    ``EXTRA_WORDS`` plain words, as a few words alone give shares that scatter
-    widely whatever the quality.  An empty text has zeros throughout.
+    and makes both closer to normal.  Shares and entropy are taken of a text
+    lengthened by ``EXTRA_WORDS`` plain words, as a few words alone give shares
+    that scatter widely whatever the quality.  An empty text has zeros throughout.
     """
     words = text.split()
     if not words:
@@ -66,14 +67,15 @@ def text_statistics(text: bytes) -> list[float]:
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the array ``stats`` of every text; NULL counts as empty."""
+    """``doc_id``, ``row_id`` and the array ``stats`` of every text; NULL counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pc.fill_null(batch.column(1), "").cast(pa.large_binary())
+            texts = pc.fill_null(batch.column(2), "").cast(pa.large_binary())
             stats = pa.array([text_statistics(t.as_py()) for t in texts], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), stats], ["doc_id", "stats"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], stats], ["doc_id", "row_id", "stats"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, stats array<double>")
+    return (docs.select("doc_id", row_id().alias("row_id"), "text")
+            .mapInArrow(run, "doc_id long, row_id long, stats array<double>"))
 
 
 @dataclass(frozen=True)
@@ -144,17 +146,17 @@ def fit(labelled: DataFrame) -> QualityModel | None:
 
 
 def score(statistics: DataFrame, model: QualityModel | None) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` of every row; without a model all score 0.5."""
+    """``doc_id``, ``row_id``, ``score`` and ``predicted`` of every row; without a model all score 0.5."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stats = batch.column(1).flatten().to_numpy().reshape(-1, len(FEATURES))
+            stats = batch.column(2).flatten().to_numpy().reshape(-1, len(FEATURES))
             scores = model.score(stats) if model else np.full(len(stats), 0.5)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
-                ["doc_id", "score", "predicted"])
+                [*batch.columns[:2], pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
+                ["doc_id", "row_id", "score", "predicted"])
 
-    return statistics.select("doc_id", "stats").mapInArrow(
-        run, "doc_id long, score double, predicted int")
+    return statistics.select("doc_id", "row_id", "stats").mapInArrow(
+        run, "doc_id long, row_id long, score double, predicted int")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -165,11 +167,12 @@ def held_out(doc_id: Column) -> Column:
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document; labels of held-out documents are not used.
 
-    Returns ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 for a
-    score of one half or more), one row per input row, NULL doc_ids included.
+    Returns ``doc_id``, ``row_id``, ``held_out``, ``score`` and ``predicted``
+    (1 for a score of one half or more), one row per input row, NULL doc_ids
+    included.
     """
     statistics = saved(document_statistics(docs), "statistics")
     known = labels.select("doc_id", "quality").where(~held_out(F.col("doc_id")))
     model = fit(statistics.join(known, "doc_id"))
     return (score(statistics, model)
-            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted"))
+            .select("doc_id", "row_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted"))

@@ -26,6 +26,11 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
+def row_id() -> Column:
+    """Identity of a document's row: a hash of doc_id and text, as a doc_id may be NULL or shared."""
+    return F.xxhash64("doc_id", "text")
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers so that every bit depends on every input bit."""
     values = (values ^ (values >> np.uint64(30))) * _MIX_1

@@ -1,52 +1,64 @@
 """From raw documents to training shards, one written stage after the other.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that its
-predecessor kept.  All but the last return the columns of ``docs``; a row with
-a NULL doc_id counts as one document with the id NULL.
+predecessor kept.  All but the last return the columns of ``docs``.  Rows are
+told apart by doc_id and text, so a decision about one document leaves others
+alone that share its doc_id or have none either.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.llm import containment, jobs, mixing, quality, simhash, tokens
 from claimlens.llm.storage import saved
+from claimlens.llm.text import row_id
 from claimlens.sources.tables import read_table
 
 SHINGLE_WORDS, MOST_BITS = 4, 4
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not in ``gone``."""
-    gone = gone.select(gone["doc_id"].alias("gone_id"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """The documents whose ``row_id`` is (left_semi) or is not (left_anti) in ``rows``."""
+    rows = rows.select(rows["row_id"].alias("other_id"))
+    return docs.join(rows, row_id() == F.col("other_id"), how)
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts, each with its ``row_id`` in place of the doc_id."""
+    return docs.select(row_id().alias("doc_id"), "text")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop all documents that the quality classifier rejects."""
     scores = quality.classify(docs, read_table(spark, data_dir, "labels"))
-    return _without(docs, saved(scores.where("predicted = 0"), "rejected"))
+    return _matching(docs, saved(scores.where("predicted = 0").select("row_id"), "rejected"), "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies.
 
-    Rows that repeat a doc_id are one document given twice; one row stays.
+    One without a doc_id stays only where no other has one.  Rows that repeat
+    both doc_id and text are one document given twice; one row stays.
     """
-    groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MOST_BITS)
-    copies = groups.where("doc_id is distinct from component_id")
-    kept = _without(docs, copies)
-    repeated = saved(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    groups = (simhash.near_duplicates(_by_row(docs), SHINGLE_WORDS, MOST_BITS)
+              .select(F.col("doc_id").alias("row_id"), "component_id").distinct())
+    rows = docs.groupBy(row_id().alias("row_id")).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id", "n")).alias("first")
+    kept = saved(rows.join(groups, "row_id").groupBy("component_id").agg(first)
+                 .select("first.row_id", "first.n"), "first-copies")
+    repeated = kept.where("n > 1")
     if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi")
-    return _without(kept, repeated).unionByName(again.dropDuplicates(["doc_id"]))
+        return _matching(docs, kept, "left_semi")
+    again = _matching(docs, repeated, "left_semi").withColumn("row_id", row_id()).dropDuplicates(["row_id"])
+    return _matching(docs, kept.where("n = 1"), "left_semi").unionByName(again.drop("row_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = containment.contained_items(docs, read_table(spark, data_dir, "benchmark"))
-    return _without(docs, saved(leaks, "leaks"))
+    leaks = containment.contained_items(_by_row(docs), read_table(spark, data_dir, "benchmark"))
+    return _matching(docs, saved(leaks.select(F.col("doc_id").alias("row_id")), "leaks"), "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+
 import corpus_pipeline
 from claimlens.llm import quality
 from tests.conftest import data_root
 
+RNG = np.random.default_rng(3)
+
+
+def words(count: int) -> str:
+    return " ".join("".join(chr(97 + c) for c in RNG.integers(0, 26, 6)) for _ in range(count))
+
 
 def test_all_rejected_documents_go_and_clean_ones_stay(spark):
     folder = os.path.join(data_root(), "sf0.1")
@@ -16,3 +24,17 @@ def test_all_rejected_documents_go_and_clean_ones_stay(spark):
     assert kept == {r.doc_id for r in quality.classify(docs, labels).where("predicted = 1").collect()}
     unseen = labels.where(quality.held_out(labels["doc_id"])).join(docs, "doc_id").collect()
     assert {r.doc_id for r in unseen if r.quality == 1} == {r.doc_id for r in unseen} & kept
+
+
+def test_decisions_touch_single_rows(spark, tmp_path):
+    item, copied = words(30), words(80)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    own = [words(80) for _ in range(6)]
+    rows = [(None, own[0]), (None, own[1]), (None, f"{own[2]} {item}"), (7, own[3]), (7, own[4]),
+            (7, f"{own[5]} {item}"), (None, copied), (None, copied), (9, copied), (8, copied), (8, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [*rows[:6], (8, copied)]))
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, left, str(tmp_path))
+    assert sorted(map(str, map(tuple, clean.collect()))) == sorted(
+        map(str, [*rows[:2], *rows[3:5], (8, copied)]))
