@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -36,7 +38,9 @@ permitted provided that the following conditions are met""",
     "all-rights-reserved": "All rights reserved.",
 }
 
-_WORD = re.compile(r"[^\W_]+")
+_MARKS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] == "M")
+# Runs of letters, marks and digits, as ``word_hashes`` has them; Python's \w leaves marks out.
+_WORD = re.compile(rf"(?:[^\W_]++|[{_MARKS}]++)+")
 
 
 def winnow(hashes: np.ndarray, window: int = WINDOW) -> set[int]:

@@ -22,3 +22,11 @@ def test_notices_are_found_where_they_stand(spark):
     assert [texts[7][r.start:r.end] for r in got[7] if r.license == "Apache-2.0"] == [
         "Licensed under the Apache License, Version 2.0"] * 2
     assert licenses.find_licenses(docs.limit(0)).count() == 0
+
+
+def test_combining_marks_do_not_move_notices(spark):
+    notice = "Licensed under the Apache License, Version 2.0"
+    rows = [(1, "हिन्दी में लिखा हुआ पाठ " * 50 + notice), (2, "re\u0301sume\u0301s " * 200 + notice + ".")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in licenses.find_licenses(docs).where("license = 'Apache-2.0'").collect()}
+    assert [text[got[i].start:got[i].end] for i, text in rows] == [notice, notice]
