@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -31,6 +31,20 @@ def row_id() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def with_copy_numbers(docs: DataFrame) -> DataFrame:
+    """All rows, with a ``copy_number`` that tells equal rows without a doc_id apart.
+
+    They are numbered from 1; rows with a doc_id have 0.  Equal rows are counted
+    and then repeated, so the numbers don't depend on the order of the input.
+    """
+    alike = docs.where("doc_id is null").groupBy(*docs.columns).agg(F.count("*").alias("copies"))
+    # In two steps, so that no array of numbers grows with the count.
+    blocks = alike.withColumn("block", F.explode(F.sequence(F.lit(0), F.expr("(copies - 1) div 1000"))))
+    numbers = F.sequence(F.col("block") * 1000 + 1, F.least("copies", F.col("block") * 1000 + 1000))
+    return (docs.where("doc_id is not null").withColumn("copy_number", F.lit(0).cast("long"))
+            .unionByName(blocks.select(*docs.columns, F.explode(numbers).alias("copy_number"))))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers so that every bit depends on every input bit."""
     values = (values ^ (values >> np.uint64(30))) * _MIX_1

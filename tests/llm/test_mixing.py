@@ -29,6 +29,15 @@ def test_sources_meet_their_weights(spark):
     assert abs(zero - 3_000 * math.exp(-2.25)) < 90
 
 
+def test_documents_without_an_id_draw_their_own_counts(spark):
+    rows = [(None, f"text {i}" if i % 2 else "equal", "a") for i in range(4_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = Counter(r.text for r in mixing.mix_sources(docs, epochs=0.5).collect())
+    assert abs(copies["equal"] - 1_000) < 130 and abs(copies.total() - 2_000) < 180
+    assert abs(2_000 - (len(copies) - 1) - 2_000 * math.exp(-0.5)) < 90
+    assert copies == Counter(r.text for r in mixing.mix_sources(docs.repartition(13), epochs=0.5).collect())
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None), (1, "", "a"), (None, "x", "a"), (2, "y " * 100_000, "b")],
                                  "doc_id long, text string, source string")
