@@ -15,7 +15,7 @@ from claimlens.llm.text import flat_lists, shingle_hashes, word_hashes
 
 HASHES = 40
 ITEMS_AT_ONCE = 20_000
-SMALLEST = 8
+FEW = 4
 
 # Odd multipliers permute the 64-bit numbers, one permutation per MinHash function.
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 2 ** 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -26,14 +26,21 @@ class ItemIndex:
 
     Items are partitioned by the number of their shingles: a class holds the
     items of more than half its size and at most its size, so that they make up
-    a large part of a document window twice that size.
+    a large part of a document window twice that size.  Items of up to ``FEW``
+    shingles are looked up by each shingle instead, which misses none.
     """
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
-        self.sets, classes = {}, defaultdict(list)
+        self.sets, classes, few = {}, defaultdict(list), defaultdict(list)
         for number, (_, shingles) in enumerate(items):
             self.sets[number] = shingles
-            classes[max(SMALLEST, 1 << (len(shingles) - 1).bit_length())].append(number)
+            if len(shingles) > FEW:
+                classes[1 << (len(shingles) - 1).bit_length()].append(number)
+            else:
+                for shingle in shingles.tolist():
+                    few[shingle].append(number)
+        self.keys = np.array(sorted(few), np.uint64)
+        self.holders = [few[key] for key in self.keys.tolist()]
         self.ids = [item_id for item_id, _ in items]
         self.tables = {}
         for size, numbers in sorted(classes.items()):
@@ -41,10 +48,20 @@ class ItemIndex:
             order = np.argsort(least, axis=1)
             self.tables[size] = np.take_along_axis(least, order, 1), np.array(numbers)[order]
 
+    def _with_few_shingles(self, shingles: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
+        """(row, item number) of the small items that share a shingle with a row."""
+        if not len(self.keys):
+            return set()
+        at = np.minimum(np.searchsorted(self.keys, shingles), len(self.keys) - 1)
+        hits = np.flatnonzero(self.keys[at] == shingles)
+        rows = np.searchsorted(offsets, hits, "right") - 1
+        pairs = np.unique(np.stack((rows, at[hits]), 1), axis=0).tolist()
+        return {(row, number) for row, key in pairs for number in self.holders[key]}
+
     def matches(self, shingles: np.ndarray, offsets: np.ndarray,
                 threshold: float) -> list[tuple[int, int, float]]:
         """(row, item number, containment) of every item found in rows of shingles."""
-        found = set()
+        found = self._with_few_shingles(shingles, offsets)
         filled = np.flatnonzero(np.diff(offsets))
         if not len(filled):
             return []
@@ -77,7 +94,7 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8,
     ``containment`` is the share of the item's distinct shingles of ``words``
     words that the whole document holds; pairs of ``threshold`` or more are
     returned.  MinHash values of overlapping document windows propose the
-    pairs.  Items are compared in blocks of bounded size, each with all
+    pairs, or the shingles themselves for small items.  Items are compared in blocks of bounded size, each with all
     documents.  An item with fewer words is one shingle and matches only a
     document of the same words; items and documents without words match
     nothing.  Repeated rows give repeated pairs.

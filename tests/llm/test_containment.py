@@ -26,6 +26,16 @@ def test_all_contained_items_are_found(spark):
     assert want and got == want
 
 
+def test_items_of_few_words_are_all_found(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(5 + i % 6)) for i in range(600)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    filler = [" ".join(f"f{i}x{j}" for j in range(100)) for i in range(600)]
+    docs = spark.createDataFrame([(i, f"{f} {t} {f}") for i, (f, t) in enumerate(zip(filler, texts))],
+                                 "doc_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in containment.contained_items(docs, items).collect()}
+    assert got == {(i, i) for i in range(600)}
+
+
 def test_odd_rows(spark):
     item = "one two three four five six seven eight nine ten"
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "ab cd"), (5, item)], "item_id long, text string")
