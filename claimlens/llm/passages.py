@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.simhash import FOLD, xxh64_spans
 from claimlens.llm.storage import saved
+from claimlens.llm.text import with_copy_numbers
 
 SENTENCES, WORDS = 3, 20
 REACH, LONGEST = 3, 10
 SLICE_BYTES = 1 << 20
+LAST = 2 ** 63 - 1  # stands for a missing doc_id in the order of documents
 
 # Odd multipliers of two rolling hashes, with their inverses modulo 2 ** 64.
 _KEYS = [(np.uint64(m), np.uint64(pow(m, -1, 2 ** 64))) for m in (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)]
@@ -81,7 +83,7 @@ def spans_of(data: np.ndarray, offsets: np.ndarray, sentences: int, least: int)
 def sentence_spans(docs: DataFrame, sentences: int = SENTENCES, least: int = WORDS) -> DataFrame:
     """Every run of at least ``sentences`` sentences and ``least`` words, one from each sentence on.
 
-    Returns ``doc_id``, ``text_id``, ``start`` and ``end`` in UTF-8 bytes, and a
+    ``docs`` has ``doc_id``, ``text_id`` and ``text``.  Returns ``doc_id``, ``text_id``, ``start`` and ``end`` in UTF-8 bytes, and a
     128-bit hash.  A-Z count as lower case, and white space of any length is alike.
     """
     names = ["doc_id", "text_id", "start", "end", "hash_1", "hash_2"]
@@ -102,8 +104,7 @@ def sentence_spans(docs: DataFrame, sentences: int = SENTENCES, least: int = WOR
                      *[pa.array(x.astype(np.int32)) for x in found[1:3]], *map(pa.array, found[3:])], names)
                 row = stop
 
-    return (docs.where("doc_id is not null and text != ''")
-            .select("doc_id", F.xxhash64("text"), "text")
+    return (docs.where("text != ''").select("doc_id", "text_id", "text")
             .mapInArrow(run, "doc_id long, text_id long, start int, `end` int, hash_1 long, hash_2 long"))
 
 
@@ -113,12 +114,15 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, least:
     The first occurrence of a run, by doc_id and then by place, stays; every
     other one goes, within a document too.  Returns ``doc_id``, the remaining
     ``text`` (NULL becomes empty) and ``n_removed``, the number of characters
-    cut, one row per input row.  Documents without a doc_id come back uncut;
-    rows that share a doc_id and a text are cut alike.  The spans are made
+    cut, one row per input row.  Documents without a doc_id come last, by a hash
+    of their text; rows that share a doc_id and a text are cut alike.  The spans are made
     twice, since that is cheaper than to keep them all on disk.
     """
-    spans = sentence_spans(docs, sentences, least)
-    spot = F.struct("doc_id", "start")
+    docs = (with_copy_numbers(docs.select("doc_id", "text"))
+            .withColumn("text_id", F.xxhash64("text", "copy_number")))
+    placed = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST)))
+    spans = sentence_spans(placed, sentences, least)
+    spot = F.struct("doc_id", "text_id", "start")
     # As a table of its own, so that Spark can split the spans of a very common passage in the join.
     repeated = saved(spans.groupBy("hash_1", "hash_2").agg(F.count("*").alias("n"), F.min(spot).alias("first"))
                      .where("n > 1").select("hash_1", "hash_2", "first"), "repeated-spans")
@@ -141,6 +145,6 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, least:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(gone)],
                                              ["doc_id", "text", "n_removed"])
 
-    same = (F.col("doc_id") == F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_text"))
-    return (docs.select("doc_id", "text").join(cuts, same, "left").select("doc_id", "text", "cuts")
+    same = (F.coalesce("doc_id", F.lit(LAST)) == F.col("cut_id")) & (F.col("text_id") == F.col("cut_text"))
+    return (docs.join(cuts, same, "left").select("doc_id", "text", "cuts")
             .mapInArrow(run, "doc_id long, text string, n_removed int"))

@@ -39,6 +39,16 @@ def test_planted_passages_go_and_the_rest_stays(spark):
         assert len(got[i].text.split()) <= 140 + 30 and got[i].n_removed > 0
 
 
+def test_rows_without_an_id_or_with_a_shared_one(spark):
+    passage, own = words(60), [words(60) for _ in range(4)]
+    rows = [(3, f"{passage} {own[0]}"), (3, f"{passage} {own[1]}"), (None, f"{own[2]} {passage}"),
+            (None, own[3]), (None, own[3])]
+    got = [r.text for r in passages.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(got) == len(rows) and sum(passage in text for text in got) == 1
+    assert sum(own[3] in text for text in got) == 1 and all(sum(o[-60:] in t for t in got) == 1 for o in own[:2])
+
+
 def test_odd_rows(spark):
     text = words(40) + "\n" + words(40)
     rows = [(1, None), (2, ""), (3, " \n "), (4, text), (4, text), (4, "short é"), (None, text), (5, text),
@@ -47,7 +57,7 @@ def test_odd_rows(spark):
     got: dict = {}
     for r in passages.remove_repeated_passages(docs).collect():
         got.setdefault(r.doc_id, []).append(r.text)
-    assert got[1] == [""] and got[2] == [""] and got[3] == [" \n "] and got[None] == [text]
+    assert got[1] == [""] and got[2] == [""] and got[3] == [" \n "] and len(got[None][0]) < 40
     assert sorted(got[4]) == sorted([text, text, "short é"])
     assert len(got[5][0]) < 40 and 60 <= len(got[6][0].split()) < 80 and len(got[7][0]) < 200
     assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
