@@ -70,7 +70,9 @@ def _by_rank(counts: DataFrame, probs: Sequence[float], by: Sequence[str]) -> Da
             Window.unboundedPreceding, -1)), F.lit(0)),
         "n": F.sum("_chunk").over(group_w),
     }).drop("_chunk")
-    ranked = laid.join(chunks, chunk_keys).withColumns({
+    chunks = chunks.select(*[F.col(k).alias(f"_chunk_{k}") for k in chunk_keys], "_offset", "n")
+    same = [F.col(k).eqNullSafe(F.col(f"_chunk_{k}")) for k in chunk_keys]
+    ranked = laid.join(chunks, same).withColumns({
         "_start": F.col("_offset") + F.col("_cum") - F.col("_k"),
     }).withColumn("_end", F.col("_start") + F.col("_k") - 1)
     pos = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]

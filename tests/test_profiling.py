@@ -38,13 +38,14 @@ def test_profile_matches_sql(spark, request, which, name, sql):
 @pytest.mark.parametrize("limit", [None, 0])
 def test_quantile_plans_agree(spark, limit):
     rows = [(g, float(v)) for g in ("a", "b") for v in range(1, 5 if g == "a" else 12)]
-    rows += [("a", None), ("c", 7.0)]
+    rows += [("a", None), ("c", 7.0), (None, 1.0), (None, 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: [round(x, 6) for x in r.quantiles]
            for r in quantiles.quantiles(df, "v", [0.25, 0.5, 0.75], ["g"], distinct_limit=limit).collect()}
     assert got["a"] == [1.75, 2.5, 3.25]
     assert got["b"] == [3.5, 6.0, 8.5]
     assert got["c"] == [7.0, 7.0, 7.0]
+    assert got[None] == [1.25, 1.5, 1.75]
     one = quantiles.scalar_quantiles(df.where("g = 'a'"), "v", [0.25, 0.5, 0.75], distinct_limit=limit)
     assert [round(x, 6) for x in one] == [1.75, 2.5, 3.25]
 
