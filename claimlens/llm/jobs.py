@@ -52,8 +52,9 @@ def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Binary shards of all documents' token sequences in training order."""
-    return tokens.training_shards(read_table(spark, data_dir, "documents"), tokenizer_path())
+    """Binary shards of all documents' token sequences in training order, each also a file of its own."""
+    shards = tokens.training_shards(read_table(spark, data_dir, "documents"), tokenizer_path())
+    return tokens.write_shard_files(shards, new_folder(spark, "shards"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,8 +166,11 @@ def write_shard_files(shards: DataFrame, folder: str) -> DataFrame:
     """Write every shard as the file ``shard-NNNNNNNN.bin`` of a shared folder or store.
 
     Each task writes a file of its own name and then renames it, so a repeated
-    task leaves the same complete file.  Returns ``shard``, ``path``, ``bytes``.
+    task leaves the same complete file.  Returns all columns of ``shards`` and
+    the file's ``path``; the files are there once the result has been computed.
     """
+    names = [*shards.columns, "path"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import uuid
 
@@ -176,16 +179,14 @@ def write_shard_files(shards: DataFrame, folder: str) -> DataFrame:
         store, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
         store.create_dir(root, recursive=True)
         for batch in batches:
-            paths, sizes = [], []
-            for shard, data in zip(*(batch.column(i).to_pylist() for i in range(2))):
-                path = os.path.join(root, f"shard-{shard:08d}.bin")
+            paths = []
+            for shard, data in zip(batch.column("shard"), batch.column("data")):
+                path = os.path.join(root, f"shard-{shard.as_py():08d}.bin")
                 draft = f"{path}.{uuid.uuid4().hex}"
                 with store.open_output_stream(draft) as out:
-                    out.write(data)
+                    out.write(data.as_buffer())
                 store.move(draft, path)
                 paths.append(path)
-                sizes.append(len(data))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths), pa.array(sizes)],
-                                             ["shard", "path", "bytes"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(paths, pa.string())], names)
 
-    return shards.select("shard", "data").mapInArrow(run, "shard long, path string, bytes long")
+    return shards.mapInArrow(run, T.StructType([*shards.schema.fields, T.StructField("path", T.StringType())]))

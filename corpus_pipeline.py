@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import containment, jobs, mixing, quality, simhash, tokens
-from claimlens.llm.storage import saved
+from claimlens.llm.storage import new_folder, saved
 from claimlens.llm.text import row_id
 from claimlens.sources.tables import read_table
 
@@ -67,8 +67,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token sequences of all copies in training order, as fixed-stride binary shards."""
-    return tokens.training_shards(docs, jobs.tokenizer_path())
+    """Token sequences of all copies in training order, as files of fixed-stride binary shards."""
+    shards = tokens.training_shards(docs, jobs.tokenizer_path())
+    return tokens.write_shard_files(shards, new_folder(spark, "shards"))
 
 
 STAGES = [

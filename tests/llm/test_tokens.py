@@ -43,3 +43,10 @@ def test_shard_files(spark):
     files = tokens.write_shard_files(shards, new_folder(spark, "shards")).collect()
     sizes = {r.shard: len(r.data) for r in shards.collect()}
     assert {r.shard: os.path.getsize(r.path) for r in files} == sizes
+
+
+def test_job_leaves_files_that_can_be_read_from_any_slot(spark, small_dir):
+    for r in jobs.training_shards(spark, small_dir).collect():
+        with open(r.path, "rb") as file:
+            file.seek((r.n_sequences - 1) * r.stride)
+            assert file.read() == r.data[-r.stride:]
