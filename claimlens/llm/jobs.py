@@ -11,9 +11,11 @@ from claimlens.llm import (
     containment,
     licenses,
     mixing,
+    near_vectors,
     neighbours,
     passages,
     quality,
+    ranking,
     secret_scan,
     simhash,
     tokens,
@@ -94,3 +96,13 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vec_id, searched among all vectors."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all vectors whose cosine is 0.9 or more."""
+    return near_vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for the text of each benchmark item."""
+    return ranking.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
