@@ -72,18 +72,19 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     """Repeat each document a Poisson-distributed number of times and shuffle all copies.
 
     The count inverts the Poisson distribution of the source's rate at a number
-    hashed from doc_id and ``seed``, so a rerun or a lost executor gives the
-    same copies; rows that share a doc_id share their count.  Rows without a
-    doc_id draw by a hash of their columns, equal ones each for itself.  Zero
-    copies happen by design.  Columns are those of the input; all copies together are
+    hashed from doc_id, text and ``seed``, so a rerun or a lost executor gives
+    the same copies, and different texts under one doc_id draw apart.  Rows
+    that repeat both share their count; without a doc_id, equal rows draw each
+    for itself.  Zero copies happen by design.  Columns are those of the input; all copies together are
     dealt and ordered by a hash of document and copy number.
     """
     steps = saved(step_table(repetition_rates(docs, weights, temperature, epochs)), "mixing-steps")
     if steps.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         steps = F.broadcast(steps)
-    named = with_copy_numbers(docs).select(F.struct(*docs.columns).alias("mix_row"),
-                        F.coalesce("source", F.lit("")).alias("mix_source"),
-                        F.coalesce("doc_id", F.xxhash64(*docs.columns, "copy_number")).alias("mix_id"))
+    rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("mix_source"), F.xxhash64("text").alias("mix_text"),
+                       F.struct(*[docs[c] for c in docs.columns]).alias("mix_row"))
+    named = with_copy_numbers(rows).select("mix_row", "mix_source",
+                                           F.xxhash64("doc_id", "mix_text", "copy_number").alias("mix_id"))
     unit = (F.shiftrightunsigned(F.xxhash64("mix_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     return (named.join(steps, "mix_source")
             .withColumn("mix_unit", unit)

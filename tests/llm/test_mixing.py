@@ -38,6 +38,13 @@ def test_documents_without_an_id_draw_their_own_counts(spark):
     assert copies == Counter(r.text for r in mixing.mix_sources(docs.repartition(13), epochs=0.5).collect())
 
 
+def test_texts_that_share_an_id_draw_apart(spark):
+    rows = [(7, f"text {i}", "a", 1, 2) for i in range(1_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int, copy_number int")
+    copies = Counter(r.text for r in mixing.mix_sources(docs).collect())
+    assert abs(copies.total() - 1_000) < 130 and abs(1_000 - len(copies) - 1_000 * math.exp(-1)) < 80
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None), (1, "", "a"), (None, "x", "a"), (2, "y " * 100_000, "b")],
                                  "doc_id long, text string, source string")
