@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import containment, jobs, mixing, quality, simhash, tokens
+from claimlens.llm.decisions import apply_decisions
 from claimlens.llm.storage import new_folder, saved
 from claimlens.llm.text import row_id
 from claimlens.sources.tables import read_table
@@ -19,12 +20,6 @@ from claimlens.sources.tables import read_table
 SHINGLE_WORDS, MOST_BITS = 4, 4
 
 
-def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """The documents whose ``row_id`` is (left_semi) or is not (left_anti) in ``rows``."""
-    rows = rows.select(rows["row_id"].alias("other_id"))
-    return docs.join(rows, row_id() == F.col("other_id"), how)
-
-
 def _by_row(docs: DataFrame) -> DataFrame:
     """The texts, each with its ``row_id`` in place of the doc_id."""
     return docs.select(row_id().alias("doc_id"), "text")
@@ -33,7 +28,8 @@ def _by_row(docs: DataFrame) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop all documents that the quality classifier rejects."""
     scores = quality.classify(docs, read_table(spark, data_dir, "labels"))
-    return _matching(docs, saved(scores.where("predicted = 0").select("row_id"), "rejected"), "left_anti")
+    rejected = scores.where("predicted = 0").select("row_id", F.lit(False).alias("keep")).distinct()
+    return apply_decisions(docs, saved(rejected, "rejected"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,21 +40,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """
     groups = (simhash.near_duplicates(_by_row(docs), SHINGLE_WORDS, MOST_BITS)
               .select(F.col("doc_id").alias("row_id"), "component_id").distinct())
-    rows = docs.groupBy(row_id().alias("row_id")).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id", "n")).alias("first")
-    kept = saved(rows.join(groups, "row_id").groupBy("component_id").agg(first)
-                 .select("first.row_id", "first.n"), "first-copies")
-    repeated = kept.where("n > 1")
-    if repeated.isEmpty():
-        return _matching(docs, kept, "left_semi")
-    again = _matching(docs, repeated, "left_semi").withColumn("row_id", row_id()).dropDuplicates(["row_id"])
-    return _matching(docs, kept.where("n = 1"), "left_semi").unionByName(again.drop("row_id"))
+    rows = saved(docs.groupBy(row_id().alias("row_id")).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")),
+                 "identities")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first")
+    kept = (rows.join(groups, "row_id").groupBy("component_id").agg(first)
+            .select("first.row_id", F.lit(True).alias("first")))
+    decided = rows.join(kept, "row_id", "left").where("first is null or n > 1")
+    return apply_decisions(docs, saved(decided.select("row_id", F.col("first").isNotNull().alias("keep")), "copies"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     leaks = containment.contained_items(_by_row(docs), read_table(spark, data_dir, "benchmark"))
-    return _matching(docs, saved(leaks.select(F.col("doc_id").alias("row_id")), "leaks"), "left_anti")
+    leaking = leaks.select(F.col("doc_id").alias("row_id"), F.lit(False).alias("keep")).distinct()
+    return apply_decisions(docs, saved(leaking, "leaks"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
