@@ -1,6 +1,6 @@
 """Ranked lexical search over an inverted index that documents share out in shards.
 
-A shard indexes up to some tens of megabytes of text on its own.  Its posting
+A shard indexes some megabytes of text on its own.  Its posting
 lists are compressed in blocks of 128 documents, and each block records the
 largest term count and the shortest document in it, which bound what the block
 can add to a score.  A search reads the lists with the largest bounds in full;
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.storage import saved
 
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 ITEM_BYTES = 8 << 20
 BLOCK = 128
 _NO_ID = 2 ** 63 - 1
