@@ -64,6 +64,11 @@ def top_bucket_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_bucket_share(reports.claim_deciles(base))
 
 
+def claim_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30% of policies with the most claims, in the order in which to review them."""
+    return reports.claim_review_queue(reports.policy_base(policy_records(spark, data_dir)))
+
+
 def invalid_policy_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write rejected rows with their reasons to a quarantine table and return it."""
     return publish(reports.invalid_rows(policy_records(spark, data_dir)), "invalid_policy_quarantine")
@@ -156,6 +161,14 @@ SELECT CAST(claim_bucket AS INTEGER) AS claim_bucket, n AS policies_in_policies,
        100.0 * c / nullif(sum(c) OVER (), 0) AS claim_share_pct_bucket
 FROM g ORDER BY claim_bucket"""
 
+CLAIM_REVIEW_QUEUE_SQL = f"""WITH {POLICY_BASE_CTE},
+r AS (SELECT *, row_number() OVER w AS review_rank, ntile(10) OVER w AS claim_bucket,
+        100.0 * sum(previous_claims) OVER w / nullif(sum(previous_claims) OVER (), 0) AS share
+      FROM policy_base WINDOW w AS (ORDER BY previous_claims DESC, policy_id))
+SELECT review_rank, policy_id, CAST(claim_bucket AS INTEGER) AS claim_bucket, policy_type, location,
+       previous_claims, premium_amount, share AS cumulative_claim_share_pct
+FROM r WHERE claim_bucket <= 3"""
+
 TOP_BUCKET_SHARE_SQL = f"""WITH d AS ({CLAIM_DECILES_SQL})
 SELECT sum(claim_share_pct_bucket) AS top_bucket_claim_share_pct,
        CAST(coalesce(sum(policies_in_policies), 0) AS BIGINT) AS top_bucket_policies

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.functions.convert import MICROS_PER_DAY
 from claimlens.functions.scalar import FEEDBACK_CODES, GENDER_CODES, map_values
 from claimlens.operators import distribution, stats
 from claimlens.operators.distribution import qcut_index, quantile_bins
-from claimlens.schema import NUMERIC_COLUMNS, TEXT_COLUMNS
-from claimlens.sources.tables import policy_records
+from claimlens.operators.drift import distribution_distances
+from claimlens.schema import KEY, NUMERIC_COLUMNS, TARGET, TEXT_COLUMNS
+from claimlens.sources.tables import policy_records, quote_requests
 
 
 def claims_gender_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +38,17 @@ def correlations_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.correlation_table(policy_records(spark, data_dir), targets, features)
 
 
+def quote_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far quote requests differ from the policies that premium models learn from, by feature.
+
+    Start dates count by their UTC time of day, as the models use them.
+    """
+    numbers = {c: F.col(c) for c in NUMERIC_COLUMNS if c not in (KEY, TARGET)}
+    numbers["policy_start_date"] = F.pmod(F.unix_micros("policy_start_date"), F.lit(MICROS_PER_DAY))
+    found = distribution_distances(policy_records(spark, data_dir), quote_requests(spark, data_dir), numbers, TEXT_COLUMNS)
+    return found.toDF("feature", "policies_null_pct", "quotes_null_pct", "distance", "unseen_quotes")
+
+
 def chi_square_feedback_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     features = [c for c in TEXT_COLUMNS if c != "customer_feedback"]
     return stats.chi_square_screen(policy_records(spark, data_dir), features, "customer_feedback")
@@ -153,3 +166,29 @@ SELECT CAST(point AS INTEGER) AS point, gx AS x,
   CASE WHEN h > 0 THEN (SELECT sum(exp(-((g.gx - v.x) / g.h) * ((g.gx - v.x) / g.h) / 2)) FROM v)
        / (n * h * sqrt(2 * pi())) END AS density
 FROM g"""
+
+_NUMBERS = [c for c in NUMERIC_COLUMNS if c not in (KEY, TARGET)]
+_MICROS = f"epoch_us(policy_start_date) % {MICROS_PER_DAY}"
+
+
+def _drift_values(table: str) -> str:
+    rows = [f"SELECT '{c}' AS feature, CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS x, "
+            f"NULL AS t FROM {table}" for c in _NUMBERS]
+    rows += [f"SELECT 'policy_start_date', CAST({_MICROS} AS DOUBLE), NULL FROM {table}"]
+    return " UNION ALL ".join(rows + [f"SELECT '{c}', NULL, {c} FROM {table}" for c in TEXT_COLUMNS])
+
+
+QUOTE_FEATURE_DRIFT_SQL = f"""WITH p AS ({_drift_values('policy_records')}), q AS ({_drift_values('quote_requests')}),
+v AS (SELECT feature, x, t, sum(a) AS a, sum(b) AS b FROM (SELECT *, 1 AS a, 0 AS b FROM p UNION ALL SELECT *, 0, 1 FROM q)
+      GROUP BY ALL),
+s AS (SELECT *, sum(a) OVER f AS all_a, sum(b) OVER f AS all_b, sum(a) OVER w AS upto_a, sum(b) OVER w AS upto_b
+      FROM v WHERE x IS NOT NULL OR t IS NOT NULL
+      WINDOW f AS (PARTITION BY feature), w AS (PARTITION BY feature ORDER BY x, t)),
+d AS (SELECT feature, CASE WHEN min(all_a) > 0 AND min(all_b) > 0 THEN
+        CASE WHEN count(t) > 0 THEN sum(abs(a / all_a - b / all_b)) / 2 ELSE max(abs(upto_a / all_a - upto_b / all_b)) END
+        END AS distance, sum(b) FILTER (WHERE a = 0) AS unseen FROM s GROUP BY feature),
+n AS (SELECT feature, 100.0 * sum(a) FILTER (WHERE x IS NULL AND t IS NULL) / sum(a) AS pn,
+        100.0 * sum(b) FILTER (WHERE x IS NULL AND t IS NULL) / sum(b) AS qn FROM v GROUP BY feature)
+SELECT feature, coalesce(pn, 0) AS policies_null_pct, coalesce(qn, 0) AS quotes_null_pct, distance,
+  CASE WHEN feature IN ('{"', '".join(TEXT_COLUMNS)}') THEN CAST(coalesce(unseen, 0) AS BIGINT) END AS unseen_quotes
+FROM n LEFT JOIN d USING (feature)"""

@@ -16,7 +16,7 @@ from claimlens.jobs import feed as feed_jobs
 from claimlens.jobs.modelling import final_model
 from claimlens.plans import reports
 from claimlens.sources import feed as feed_src
-from claimlens.sources.publish import run_folder
+from claimlens.sources.publish import publish, run_folder
 from claimlens.sources.tables import table_path
 from claimlens.streaming import feed_stream, quote_stream
 
@@ -43,6 +43,11 @@ def stream_segment_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_stream.segment_line_counts(_feed_lines(spark, data_dir))
 
 
+def stream_extract_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of extract files, published anew after each run of the stream."""
+    return publish(feed_stream.extract_ledger(_feed_lines(spark, data_dir)), "extract_ledger")
+
+
 def feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _keyed_feed(spark, data_dir)
 
@@ -74,6 +79,14 @@ SELECT policy_type, location, count(*) AS lines,
        AS BIGINT) AS claims
 FROM l GROUP BY ALL"""
 
+STREAM_EXTRACT_LEDGER_SQL = """WITH l AS (SELECT DISTINCT source_file, line_no, received_at, trim(id, ' ') AS id FROM policy_feed)
+SELECT source_file, count(*) AS lines,
+  greatest(max(line_no) - 1, 0) - count(*) FILTER (WHERE line_no >= 2) AS missing_lines,
+  count(*) FILTER (WHERE (CASE WHEN regexp_full_match(id, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+    THEN TRY_CAST(round(TRY_CAST(id AS DECIMAL(38,10)), 0) AS BIGINT) END) IS NULL) AS rejected_lines,
+  min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM l GROUP BY source_file"""
+
 FEED_STREAM_UPSERT_SQL = feed_jobs.FEED_LATEST_PER_ID_SQL
 
 STREAM_PORTFOLIO_KPIS_SQL = f"""WITH latest AS ({feed_jobs.FEED_LATEST_PER_ID_SQL}),

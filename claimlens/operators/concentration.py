@@ -34,7 +34,7 @@ def cumulative_share(df: DataFrame, measure: str, name: str = "cumulative_sum")
     return df.withColumn(name, F.sum(measure).over(w))
 
 
-def _bucket_of(pos: Column, q: Column, r: Column) -> Column:
+def bucket_of_position(pos: Column, q: Column, r: Column) -> Column:
     """1-based bucket of a 0-based position; the first r buckets hold q+1 rows."""
     big = r * (q + 1)
     return F.when(pos < big, F.floor(pos / (q + 1)) + 1).otherwise(
@@ -69,8 +69,8 @@ def equal_count_buckets(df: DataFrame, value: str, n: int = 10) -> DataFrame:
     r = F.col("_total") % F.lit(n)
     laid = laid.withColumns({"_start": F.col("_end") - F.col("_k"), "_q": q, "_r": r})
     q, r = F.col("_q"), F.col("_r")
-    first = _bucket_of(F.col("_start"), q, r)
-    last = _bucket_of(F.col("_end") - 1, q, r)
+    first = bucket_of_position(F.col("_start"), q, r)
+    last = bucket_of_position(F.col("_end") - 1, q, r)
     pieces = laid.withColumn("claim_bucket", F.explode(F.sequence(first, last)))
     b = F.col("claim_bucket")
     overlap = (F.least(F.col("_end"), _bucket_end(b, q, r))

@@ -18,10 +18,12 @@ from claimlens.functions.bands import claim_band, tenure_band
 from claimlens.functions.scalar import fold_text, ratio
 from claimlens.operators import validate
 from claimlens.operators.concentration import (
+    bucket_of_position,
     cumulative_share,
     equal_count_buckets,
     rank_desc,
 )
+from claimlens.operators.running import running_totals
 from claimlens.schema import REPORT_COLUMNS, SEGMENT_KEYS
 
 BASE_COLUMNS = ["policy_id", "premium_amount", "previous_claims", "insurance_duration",
@@ -171,6 +173,31 @@ def top_bucket_share(deciles: DataFrame, top: int = 3) -> DataFrame:
         F.coalesce(F.sum("policies_in_policies"), F.lit(0)).cast("bigint").alias("top_bucket_policies"))
 
 
+def claim_review_queue(base: DataFrame, n: int = 10, top: int = 3) -> DataFrame:
+    """The policies of the first ``top`` of ``n`` equal-count buckets by claims, most first.
+
+    Counts per claim value tell how many claims a listed policy has at least,
+    so only the policies on the list, and those that tie with its last, are sorted.
+    """
+    counts = base.groupBy("previous_claims").agg(F.count(F.lit(1)).alias("k"))
+    upto = Window.orderBy(F.desc("previous_claims")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy()
+    laid = counts.select("previous_claims", "k", F.sum("k").over(upto).alias("upto"), F.sum("k").over(everything).alias("all_n"),
+                         F.sum(F.col("previous_claims") * F.col("k")).over(everything).alias("all_c"))
+    listed = F.floor(F.col("all_n") / n) * top + F.least(F.col("all_n") % n, F.lit(top))
+    cut = laid.where(F.col("upto") - F.col("k") < listed).agg(
+        F.min("previous_claims").alias("least"), F.first("all_n").alias("all_n"), F.first("all_c").alias("all_c"),
+        F.first(listed).alias("listed")).first()
+    rows = base.select("policy_id", "policy_type", "location", "previous_claims", "premium_amount").where(
+        F.col("previous_claims") >= F.lit(cut["least"]))
+    ranked = running_totals(rows, [F.desc("previous_claims"), F.asc("policy_id")], {"previous_claims": "claims_so_far"}, "review_rank")
+    return ranked.where(F.col("review_rank") <= F.lit(cut["listed"])).select(
+        "review_rank", "policy_id",
+        bucket_of_position(F.col("review_rank") - 1, F.lit((cut["all_n"] or 0) // n), F.lit((cut["all_n"] or 0) % n)).alias("claim_bucket"),
+        "policy_type", "location", "previous_claims", "premium_amount",
+        ratio(F.col("claims_so_far"), F.lit(cut["all_c"]), 100).alias("cumulative_claim_share_pct"))
+
+
 def invalid_rows(policies: DataFrame) -> DataFrame:
     """Every row the reports reject, with its reasons in a fixed order."""
     dups = validate.repeated_keys(policies.select("id"), "id").select("id", F.lit(True).alias("_dup"))

@@ -67,6 +67,16 @@ def new_folder(spark: SparkSession, *parts: str) -> str:
     return output_path(spark, *parts, new_version())
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    It then survives lost executors and is computed once, however often it is used.
+    """
+    path = new_folder(df.sparkSession, "intermediate", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_folder(spark: SparkSession, *parts: str) -> str:
     """A stable folder for state that must survive restarts (checkpoints, logs)."""
     return output_path(spark, *parts)
@@ -113,6 +123,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.parquet(os.path.join(root, f"batch_{batch_id:012d}", new_version()))
 
 
+def committed_batches(spark: SparkSession, root: str) -> int:
+    """How many batch ids under ``root`` have a committed attempt."""
+    return len({marker.split("/")[-3] for marker in _glob(spark, os.path.join(root, "batch_*", "*", "_SUCCESS"))})
+
+
 def read_batches(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
     """All committed micro-batches under ``root`` (one attempt per batch id)."""
     chosen: dict[str, str] = {}

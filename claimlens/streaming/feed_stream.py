@@ -98,3 +98,16 @@ def upsert_latest(stream: DataFrame, work_dir: str) -> DataFrame:
          os.path.join(work_dir, "checkpoint_upsert"), mode="update")
     changes = read_batches(spark, changes_dir, CHANGES_DDL)
     return feed_src.last_arrival_per_id(changes)
+
+
+def extract_ledger(lines: DataFrame) -> DataFrame:
+    """One row per extract file: its lines, those missing below its highest line number, and those rejected.
+
+    Line 1 of a file is its header; a line without a whole-number id is rejected.
+    """
+    number = F.col("line_no")
+    return lines.groupBy("source_file").agg(
+        F.count("line_no").alias("lines"),
+        (F.greatest(F.max(number) - 1, F.lit(0)) - F.count_if(number >= 2)).alias("missing_lines"),
+        F.count_if(feed_src.convert_field("id", F.col("id_text")).isNull()).alias("rejected_lines"),
+        F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"))

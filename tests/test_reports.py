@@ -19,6 +19,7 @@ CASES = [
     ("segment_pareto_folded", jobs.SEGMENT_PARETO_FOLDED_SQL),
     ("segment_pareto_valid", jobs.SEGMENT_PARETO_VALID_SQL),
     ("claim_deciles", jobs.CLAIM_DECILES_SQL),
+    ("claim_review_queue", jobs.CLAIM_REVIEW_QUEUE_SQL),
     ("top_bucket_share", jobs.TOP_BUCKET_SHARE_SQL),
     ("tenure_cohorts", jobs.TENURE_COHORTS_SQL),
     ("segment_stability", jobs.SEGMENT_STABILITY_SQL),

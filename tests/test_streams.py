@@ -14,6 +14,7 @@ from tests.conftest import assert_frames_match, assert_matches_sql, duck
 CASES = [
     ("stream_feed_arrivals_by_day", jobs.STREAM_FEED_ARRIVALS_BY_DAY_SQL),
     ("stream_segment_line_counts", jobs.STREAM_SEGMENT_LINE_COUNTS_SQL),
+    ("stream_extract_ledger", jobs.STREAM_EXTRACT_LEDGER_SQL),
     ("feed_stream_upsert", jobs.FEED_STREAM_UPSERT_SQL),
     ("stream_portfolio_kpis", jobs.STREAM_PORTFOLIO_KPIS_SQL),
 ]
