@@ -16,7 +16,7 @@ from claimlens.plans import modelling
 from claimlens.plans.cleaning import clean_policies
 from claimlens.schema import NUMERIC_FEATURES, ORDINAL_FEATURES
 from claimlens.sources.publish import committed, new_folder, run_folder
-from claimlens.sources.tables import policy_records, quote_requests
+from claimlens.sources.tables import policy_records, quote_outcomes, quote_requests
 from claimlens.sources.csv_io import write_csv
 
 NOMINAL_TEXT = ["gender", "marital_status", "smoking_status"]
@@ -121,6 +121,11 @@ def score_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.score(quote_requests(spark, data_dir), final_model(spark, data_dir))
 
 
+def quote_price_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close the model's prices for quotes came to the premiums charged, month by month."""
+    return modelling.price_backtest(score_quotes(spark, data_dir), quote_outcomes(spark, data_dir))
+
+
 def quote_premium_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_quotes(spark, data_dir)
     return scored.groupBy("policy_type", "location").agg(

@@ -9,9 +9,9 @@ A fitted premium model is one ``PipelineModel``:
    population deviation (literals in a ``SQLTransformer``); a missing value
    counts as the mean;
 4. nominal columns get one indicator per level; an unseen level has none;
-5. a ``VectorAssembler`` and the regressor;
+5. a ``VectorAssembler`` and the trees;
 6. ``predicted_premium``: the prediction, or NULL where an ordinal value is
-   unseen.
+   unseen or a number is missing.
 
 Encoders and statistics are fitted on the training rows only.
 """
@@ -22,10 +22,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.functions.convert import MICROS_PER_DAY
+from claimlens.operators.boosting import BoostingSpec, fit_boosted_trees
 from claimlens.operators.features import fit_levels, fit_standardizer
 from claimlens.schema import NOMINAL_FEATURES, NUMERIC_FEATURES, ORDINAL_FEATURES, TARGET
 from claimlens.session import ensure_checkpoint_dir
@@ -51,23 +53,20 @@ def model_specs(scale: float = 1.0) -> dict[str, dict]:
     return {
         "random_forest": dict(kind="forest", numTrees=n(200), maxDepth=12,
                               featureSubsetStrategy="all", seed=42),
-        "boosted_subsampled": dict(kind="boosted", maxIter=n(100), stepSize=0.05, maxDepth=6,
-                                   subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42,
-                                   # Leaves have no penalty on their size here; enough rows steady them.
-                                   minInstancesPerNode=20),
-        "boosted_deep": dict(kind="boosted", maxIter=n(600), stepSize=0.05, maxDepth=8, seed=42),
+        "boosted_subsampled": dict(kind="boosted", rounds=n(100), depth=6, rate=0.05, row_share=0.8, feature_share=0.8),
+        "boosted_deep": dict(kind="boosted", rounds=n(600), depth=8, rate=0.05),
     }
 
 
-def _regressor(spec: dict):
+def _fit_trees(rows: DataFrame, spec: dict) -> Transformer:
     params = {k: v for k, v in spec.items() if k != "kind"}
-    if spec["kind"] == "forest":
-        return RandomForestRegressor(featuresCol="_features", labelCol="_label",
-                                     predictionCol="_prediction", **params)
-    # Each round is a handful of small jobs; checkpoints every 10 rounds keep
-    # their lineage short, which saves more time than writing them takes.
-    return GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
-                        checkpointInterval=10, cacheNodeIds=False, **params)
+    if spec["kind"] == "boosted":
+        return fit_boosted_trees(rows, BoostingSpec(**params))
+    # Every task of a forest holds a few hundred MB of sums; few, well-filled partitions suit it.
+    parallel = rows.sparkSession.sparkContext.defaultParallelism
+    few = rows.coalesce(max(1, min(parallel, -(-rows.count() // 100_000))))
+    return RandomForestRegressor(featuresCol="_features", labelCol="_label",
+                                 predictionCol="_prediction", **params).fit(few)
 
 
 TIME_OF_DAY_SQL = ("CASE WHEN {c} IS NOT NULL THEN format_string('%02d:%02d:%02d.%06d', "
@@ -100,15 +99,16 @@ def _common_levels(rows: DataFrame, column: str, least: int) -> list[str]:
 def encode_rows(train: DataFrame, roles: FeatureRoles = FeatureRoles()) -> EncodedRows:
     """Fit the encoders on the training rows and write the encoded rows for the regressors.
 
-    Start times are instants with microseconds, nearly all of them different.  A
-    start time gets an indicator when ``LEAST_LEVEL_ROWS`` rows share it: trees keep
-    a number per row and feature, so one indicator per row would take rows squared.
+    Start times have microseconds, and nearly all of them differ.  Boosted trees
+    take every one as a level of its own, in ``_level``.  The forest keeps a number
+    per row and feature, so there a start time gets an indicator only when
+    ``LEAST_LEVEL_ROWS`` rows share it.
     """
     ensure_checkpoint_dir(train.sparkSession)
     rows = complete_rows(train, roles)
     stats = fit_standardizer(rows, roles.numeric)
     prep = SQLTransformer(statement="SELECT *, " + TIME_OF_DAY_SQL.format(c=roles.instant)
-                          + " AS start_time FROM __THIS__")
+                          + f" AS start_time, pmod(unix_micros({roles.instant}), {MICROS_PER_DAY}) AS _level FROM __THIS__")
     rows = prep.transform(rows.withColumn("_label", F.col(roles.target).cast("double")))
     levels = fit_levels(rows, roles.ordinal)
     nominal = {c: _common_levels(rows, c, 1) for c in roles.nominal if c != roles.instant}
@@ -140,22 +140,18 @@ def encode_rows(train: DataFrame, roles: FeatureRoles = FeatureRoles()) -> Encod
         inputCols=[f"_std_{c}" for c in roles.numeric] + [f"_code_{c}" for c in roles.ordinal]
         + [f"_hot_{c}" for c in nominal],
         outputCol="_features", handleInvalid="keep"))
-    usable = [f"({c} IS NULL OR _ord_{c} < {len(levels[c])})" for c in roles.ordinal]
+    usable = [f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in roles.numeric]
+    usable += [f"({c} IS NULL OR _ord_{c} < {len(levels[c])})" for c in roles.ordinal]
     mask = SQLTransformer(statement=(
         "SELECT *, CASE WHEN " + " AND ".join(usable)
         + f" THEN _prediction END AS {PREDICTION} FROM __THIS__"))
-    encoded = PipelineModel(stages[1:]).transform(rows).select("_features", "_label").checkpoint()
+    encoded = PipelineModel(stages[1:]).transform(rows).select("_features", "_level", "_label").checkpoint()
     return EncodedRows(encoded, stages, mask)
 
 
 def fit_regressor(encoded: EncodedRows, spec: dict) -> PipelineModel:
     """Fit one regressor on encoded rows; the result takes rows as they were before encoding."""
-    # Boosting runs a small job per tree level and round, and every task of a forest holds
-    # a few hundred MB of sums; few, well-filled partitions (~100k rows) suit both.
-    rows, parallel = encoded.rows, encoded.rows.sparkSession.sparkContext.defaultParallelism
-    rows = rows.coalesce(max(1, min(parallel, -(-rows.count() // 100_000))))
-    regressor = _regressor(spec).fit(rows)
-    return PipelineModel([*encoded.before, regressor, encoded.after])
+    return PipelineModel([*encoded.before, _fit_trees(encoded.rows, spec), encoded.after])
 
 
 def fit_premium_model(train: DataFrame, spec: dict, roles: FeatureRoles = FeatureRoles()) -> PipelineModel:

@@ -18,6 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.functions.convert import utc_date
 from claimlens.operators import models, sampling
 from claimlens.schema import NOMINAL_FEATURES, NUMERIC_FEATURES, ORDINAL_FEATURES
 from claimlens.sources.publish import committed
@@ -93,7 +94,7 @@ def compare_models(store: str, train: DataFrame, validation: DataFrame,
         m = evaluate(model, validation).first()
         return name, m["n"], m["mae"], m["rmse"], m["rmsle"]
 
-    # Boosting waits for many small jobs, which leaves room for the other fits.
+    # A boosted model keeps few tasks busy, which leaves room for the other fits.
     with ThreadPoolExecutor(len(specs)) as pool:
         parts = list(pool.map(inheritable_thread_target(spark)(measured), specs))
     spark.createDataFrame(parts, "model string, n bigint, mae double, rmse double, rmsle double") \
@@ -121,6 +122,24 @@ def holdout(store: str, train: DataFrame, test: DataFrame, comparison: DataFrame
     return name, evaluate(model, test)
 
 
+def price_backtest(priced: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Predicted premiums of quotes against those later charged, per UTC month of the request.
+
+    ``priced`` has one row per quote with ``predicted_premium``.  A quote's
+    latest contract counts; contracts without a premium above zero don't.
+    """
+    charged = (outcomes.where((F.col("premium_amount") > 0) & ~F.isnan("premium_amount")).groupBy("quote_id")
+               .agg(F.max(F.struct("bound_at", "premium_amount"))["premium_amount"].alias("y")))
+    p, y = F.col(models.PREDICTION), F.col("y")
+    rows = priced.select("quote_id", utc_date(F.col("requested_at")).alias("day"), p).join(charged, "quote_id", "left")
+    both = p.isNotNull() & y.isNotNull()
+    error, log_error = p - y, F.log1p(y) - F.log1p(F.greatest(p, F.lit(0.0)))
+    return rows.groupBy(F.trunc("day", "month").alias("request_month")).agg(
+        F.count(F.lit(1)).alias("quotes"), F.count(y).alias("written"), F.count_if(both).alias("compared"),
+        F.avg(y).alias("mean_charged"), F.avg(F.when(both, p)).alias("mean_predicted"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.sqrt(F.avg(F.when(both, log_error * log_error))).alias("rmsle"))
+
+
 def manifest_frame(policies: DataFrame) -> DataFrame:
     """One row: the numeric, ordinal and nominal features among the columns of ``policies``."""
     lists = [[c for c in names if c in policies.columns]

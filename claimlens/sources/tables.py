@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 POLICY_RECORDS = "policy_records"
 POLICY_FEED = "policy_feed"
 QUOTE_REQUESTS = "quote_requests"
+QUOTE_OUTCOMES = "quote_outcomes"
 COLUMN_CATALOG = "column_catalog"
 
 
@@ -37,5 +38,9 @@ def quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, QUOTE_REQUESTS)
 
 
+def quote_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, QUOTE_OUTCOMES)
+
+
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, COLUMN_CATALOG)

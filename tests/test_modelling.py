@@ -11,6 +11,7 @@ from claimlens.jobs import exports, modelling as jobs
 from claimlens.operators import features, models, sampling
 from claimlens.operators.impute import with_row_ids
 from claimlens.plans import modelling
+from claimlens.schema import NUMERIC_FEATURES
 from claimlens.sources.csv_io import csv_load, csv_scan, read_csv, write_csv
 from claimlens.sources.tables import policy_records
 from tests.conftest import assert_frames_match, assert_matches_sql, duck
@@ -140,8 +141,33 @@ def test_workflow_compares_tests_and_refits(spark, small_dir, tmp_path):
 def test_a_start_time_gets_an_indicator_when_many_rows_share_it(spark, small_dir):
     rows = policy_records(spark, small_dir).where("premium_amount > 0").limit(200)
     shared = rows.withColumn("policy_start_date", F.expr("timestamp'2024-01-01 08:00:00' + make_dt_interval(id % 9)"))
-    sizes = [models.encode_rows(r).rows.first()["_features"].size for r in (rows, shared)]
-    assert sizes[1] == sizes[0] + 1
+    first = [models.encode_rows(r).rows.first() for r in (rows, shared)]
+    assert first[1]["_features"].size == first[0]["_features"].size + 1
+    assert first[1]["_level"] % 1_000_000 == 0
+
+
+def test_quotes_without_a_number_get_no_price(spark, small_dir):
+    parts = policy_records(spark, small_dir).where("premium_amount > 0").limit(300)
+    model = models.fit_premium_model(parts, models.model_specs(scale=0.05)["boosted_subsampled"])
+    quotes = spark.read.parquet(small_dir + "/quote_requests.parquet")
+    priced = models.score(quotes, model)
+    missing = " or ".join(f"{c} is null" for c in NUMERIC_FEATURES)
+    assert not priced.where(missing).isEmpty() and priced.where(missing).where("predicted_premium is not null").isEmpty()
+    assert priced.where(f"not ({missing})").where("predicted_premium is null").isEmpty()
+
+
+def test_backtest_by_hand(spark):
+    rows = [(1, "2025-01-31 23:59:59", 100.0), (2, "2025-01-05 00:00:00", None), (3, "2025-02-01 00:00:00", -5.0),
+            (4, "2025-02-02 00:00:00", 50.0)]
+    priced = spark.createDataFrame(rows, "quote_id long, at string, predicted_premium double").withColumn(
+        "requested_at", F.to_timestamp("at"))
+    # Made-up contracts: issued again, of an unknown quote, without a usable premium.
+    bound = [(1, 1, 90.0), (1, 2, 110.0), (1, 2, 120.0), (1, 3, None), (2, 1, 70.0), (3, 1, 5.0), (4, 1, 0.0), (9, 1, 1.0)]
+    outcomes = spark.createDataFrame(bound, "quote_id long, s long, premium_amount double").withColumn(
+        "bound_at", F.timestamp_seconds("s"))
+    january, february = modelling.price_backtest(priced, outcomes).orderBy("request_month").collect()
+    assert tuple(january)[1:8] == (2, 2, 1, 95.0, 100.0, 20.0, 20.0) and abs(january.rmsle - math.log(121 / 101)) < 1e-12
+    assert tuple(february)[1:8] == (2, 1, 1, 5.0, -5.0, 10.0, 10.0) and abs(february.rmsle - math.log(6)) < 1e-12
 
 
 def test_copies_are_drawn_independently(spark, tmp_path):
