@@ -110,6 +110,12 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
     return [] if found is None else [str(s.getPath().toString()) for s in found]
 
 
+def latest_committed(spark: SparkSession, root: str) -> str | None:
+    """The last folder under ``root``, by name, whose write completed."""
+    markers = sorted(_glob(spark, os.path.join(root, "*", "_SUCCESS")))
+    return markers[-1].rsplit("/", 1)[0] if markers else None
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch under ``root`` exactly once.
 

@@ -7,12 +7,12 @@ Feed files are read as a file stream.  Two streaming queries cover the jobs:
   with its arrival day, lateness, trimmed id, segment texts and converted
   claims, to a lines table.  Late lines are never dropped: no watermark
   bounds this state, since a line must count however late it arrives.
-* ``upsert_latest`` keeps, per policy id, the last line by (received_at,
-  source_file, line_no) in streaming aggregation state and appends each
-  micro-batch's changed ids to a changes table; the keyed table is the
-  latest change per id, which is the same whatever the order of delivery.
+* ``upsert_latest`` merges each micro-batch into a keyed table that holds, per
+  policy id, the last line by (received_at, source_file, line_no), which is the
+  same whatever the order of delivery.  The table is the state: the stream
+  keeps none of its own.
 
-Both write every micro-batch once (``write_batch``) and keep their offsets
+Both write every micro-batch once and keep their offsets
 and state in a checkpoint folder, so a stopped query resumes without loss or
 double counting.
 """
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.convert import date_in_path, utc_date
 from claimlens.schema import POLICY_COLUMNS
 from claimlens.sources import feed as feed_src
+from claimlens.sources.keyed_table import KeyedTable
 from claimlens.sources.publish import is_folder, read_batches, write_batch
 
 LINES_DDL = ("source_file string, line_no bigint, received_at timestamp, arrival_date date, "
@@ -51,8 +52,8 @@ def table_stream(spark: SparkSession, path: str) -> DataFrame:
     return feed_stream(spark, *os.path.split(path))
 
 
-def _run(query_df: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
-    q = (query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+def _run(query_df: DataFrame, sink, checkpoint: str) -> None:
+    q = (query_df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
          .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -89,15 +90,11 @@ def segment_line_counts(lines: DataFrame) -> DataFrame:
 def upsert_latest(stream: DataFrame, work_dir: str) -> DataFrame:
     """Run the keyed upsert to the end of the available input; return the keyed table."""
     spark = stream.sparkSession
-    changes_dir = os.path.join(work_dir, "changes")
+    table = KeyedTable(spark, os.path.join(work_dir, "latest_lines"), "id", CHANGES_DDL)
     typed = feed_src.typed_lines(stream).where(F.col("id").isNotNull())
-    row = F.struct(*[F.col(c) for c in POLICY_COLUMNS + feed_src.ARRIVAL_ORDER])
-    latest = (typed.groupBy("id").agg(F.max_by(row, feed_src.arrival_key()).alias("_r"))
-              .select("_r.*"))
-    _run(latest, lambda df, bid: write_batch(df, changes_dir, bid),
-         os.path.join(work_dir, "checkpoint_upsert"), mode="update")
-    changes = read_batches(spark, changes_dir, CHANGES_DDL)
-    return feed_src.last_arrival_per_id(changes)
+    _run(typed, lambda df, bid: table.upsert(df, bid, lambda row: F.max_by(row, feed_src.arrival_key())),
+         os.path.join(work_dir, "checkpoint_latest_lines"))
+    return table.read().select(*POLICY_COLUMNS)
 
 
 def extract_ledger(lines: DataFrame) -> DataFrame:

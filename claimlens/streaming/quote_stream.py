@@ -1,9 +1,8 @@
 """Streaming quote pricing with a saved premium model.
 
-Quotes are read as a file stream, repeated quote ids are dropped with
-stateful ``dropDuplicates``, each micro-batch is priced with the fixed model
-and appended once to the priced-quotes table; the checkpoint holds offsets
-and state so a restart neither loses nor repeats a quote.
+Quotes are read as a file stream, and each micro-batch is priced with the fixed
+model and merged into a table keyed by quote.  The checkpoint holds the offsets,
+so a restart neither loses nor repeats a quote.
 """
 
 from __future__ import annotations
@@ -15,26 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators.models import PREDICTION
-from claimlens.sources.publish import read_batches, write_batch
+from claimlens.sources.keyed_table import KeyedTable
 
 
 def price_stream(quotes: DataFrame, model: PipelineModel, work_dir: str) -> DataFrame:
     """Run the pricing stream to the end of the available input; return priced quotes."""
     spark = quotes.sparkSession
-    out_dir = os.path.join(work_dir, "priced")
     cols = quotes.columns
-    unique = quotes.dropDuplicates(["quote_id"])
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in quotes.schema.fields)
+    table = KeyedTable(spark, os.path.join(work_dir, "priced_quotes"), "quote_id", ddl + f", {PREDICTION} double")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        priced = model.transform(batch).select(*cols, PREDICTION)
-        write_batch(priced, out_dir, batch_id)
+        # Of a quote that arrives again with other values the smaller row stays, whatever came first.
+        table.upsert(model.transform(batch).select(*cols, PREDICTION), batch_id, F.min)
 
-    q = (unique.writeStream.outputMode("append")
-         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+    q = (quotes.writeStream.outputMode("append")
+         .option("checkpointLocation", os.path.join(work_dir, "checkpoint_priced_quotes"))
          .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in quotes.schema.fields)
-    table = read_batches(spark, out_dir, ddl + f", {PREDICTION} double")
-    # One row per quote id even if a batch was committed twice under different ids.
-    row = F.struct(*[F.col(c) for c in cols + [PREDICTION]])
-    return table.groupBy("quote_id").agg(F.min(row).alias("_r")).select("_r.*")
+    return table.read()

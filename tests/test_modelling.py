@@ -14,6 +14,8 @@ from claimlens.plans import modelling
 from claimlens.schema import NUMERIC_FEATURES
 from claimlens.sources.csv_io import csv_load, csv_scan, read_csv, write_csv
 from claimlens.sources.tables import policy_records
+from claimlens.streaming.feed_stream import feed_stream
+from claimlens.streaming.quote_stream import price_stream
 from tests.conftest import assert_frames_match, assert_matches_sql, duck
 
 CASES = [
@@ -146,7 +148,7 @@ def test_a_start_time_gets_an_indicator_when_many_rows_share_it(spark, small_dir
     assert first[1]["_level"] % 1_000_000 == 0
 
 
-def test_quotes_without_a_number_get_no_price(spark, small_dir):
+def test_quotes_without_a_number_get_no_price(spark, small_dir, tmp_path):
     parts = policy_records(spark, small_dir).where("premium_amount > 0").limit(300)
     model = models.fit_premium_model(parts, models.model_specs(scale=0.05)["boosted_subsampled"])
     quotes = spark.read.parquet(small_dir + "/quote_requests.parquet")
@@ -154,6 +156,13 @@ def test_quotes_without_a_number_get_no_price(spark, small_dir):
     missing = " or ".join(f"{c} is null" for c in NUMERIC_FEATURES)
     assert not priced.where(missing).isEmpty() and priced.where(missing).where("predicted_premium is not null").isEmpty()
     assert priced.where(f"not ({missing})").where("predicted_premium is null").isEmpty()
+    table = str(tmp_path / "quotes")
+    want = sorted(map(str, priced.collect()))
+    for part in (quotes.where("quote_id % 2 = 0"), quotes.where("quote_id % 2 = 1 or quote_id % 10 = 0")):
+        # The second delivery repeats some quotes.
+        part.write.mode("append").parquet(table)
+        streamed = price_stream(feed_stream(spark, table), model, str(tmp_path / "work"))
+    assert sorted(map(str, streamed.select(priced.columns).collect())) == want
 
 
 def test_backtest_by_hand(spark):
