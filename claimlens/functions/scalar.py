@@ -64,6 +64,9 @@ ACCENTED, UNACCENTED = _accent_table()
 
 
 def fold_text(value: Column) -> Column:
-    """Trim white space (no-break spaces included), lower-case, remove accents."""
+    """Trim white space (no-break spaces included), lower-case, remove accents.
+
+    An accent may be part of its letter or a mark of its own after it.
+    """
     trimmed = F.regexp_replace(value, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
-    return F.translate(F.lower(trimmed), ACCENTED, UNACCENTED)
+    return F.regexp_replace(F.translate(F.lower(trimmed), ACCENTED, UNACCENTED), r"[\u0300-\u036F]+", "")

@@ -105,7 +105,7 @@ ROW_ID = "_row_id"
 
 def with_row_ids(table: DataFrame) -> DataFrame:
     """Add ``ROW_ID`` to a table just read from Parquet files: a hash of each row's file and place."""
-    return table.withColumn(ROW_ID, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    return table.withColumn(ROW_ID, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
 
 def row_uniform(seed: int, cols: Sequence[str]) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from claimlens.functions.scalar import fold_text
 from claimlens.jobs import reports as jobs
 from claimlens.plans import reports
 from claimlens.schema import POLICY_SCHEMA
@@ -112,3 +113,10 @@ def test_quarantine_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(jobs.invalid_policy_quarantine(spark, data_dir), data_dir,
                        jobs.INVALID_POLICY_QUARANTINE_SQL)
+
+
+def test_folded_text_has_no_accents_however_written(spark):
+    # Made-up spellings of one word: composed, decomposed, in capitals and with spaces.
+    words = ["Suburb\u00e1n", "Suburba\u0301n", "\u00a0SUBURBA\u0301N ", "suburban"]
+    rows = spark.createDataFrame([(w,) for w in words], "w string").select(fold_text(F.col("w")))
+    assert {r[0] for r in rows.collect()} == {"suburban"}
