@@ -14,9 +14,11 @@ generated from the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,21 +64,78 @@ def correlation_table(df: DataFrame, targets: dict[str, Column],
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+class _CoMoments:
+    """Counts, means, squared and joint deviations of all column pairs over rows that have both.
+
+    Entry (i, j) of ``mean`` and ``square`` is about column i in the rows where
+    column j is present.  States of different rows add up exactly as if they
+    had been one.
+    """
+
+    def __init__(self, parts: np.ndarray):
+        self.n, self.mean, self.square, self.joint, self.bad = parts
+
+    @classmethod
+    def of_rows(cls, values: np.ndarray, present: np.ndarray) -> _CoMoments:
+        # Deviations are taken from a value of the column, so those of a constant are exactly zero.
+        finite = present & np.isfinite(values)
+        centre = values[finite.argmax(0), np.arange(values.shape[1])]
+        centre = np.where(finite.any(0), centre, 0.0)
+        x, here = np.where(finite, values - centre, 0.0), present.astype(float)
+        n = here.T @ here
+        some = np.maximum(n, 1)
+        sums, wild = x.T @ here, (present & ~finite).astype(float).T @ here
+        return cls(np.stack((n, centre[:, None] + sums / some, np.square(x).T @ here - sums ** 2 / some,
+                             x.T @ x - sums * sums.T / some, wild + wild.T)))
+
+    def add(self, other: _CoMoments) -> _CoMoments:
+        n = self.n + other.n
+        share = other.n / np.maximum(n, 1)
+        apart = np.where((self.n > 0) & (other.n > 0), other.mean - self.mean, 0.0)
+        mean = np.where(self.n > 0, self.mean + apart * share, other.mean)
+        return _CoMoments(np.stack((n, mean, self.square + other.square + apart ** 2 * self.n * share,
+                                    self.joint + other.joint + apart * apart.T * self.n * share, self.bad + other.bad)))
+
+    def packed(self) -> bytes:
+        return np.stack((self.n, self.mean, self.square, self.joint, self.bad)).tobytes()
+
+    def correlations(self) -> np.ndarray:
+        """r of each pair: NaN where a value was not finite, None where a side is constant."""
+        spread = np.sqrt(np.maximum(self.square * self.square.T, 0))
+        r = np.where(spread > 0, self.joint / np.where(spread > 0, spread, 1), None)
+        return np.where(self.bad > 0, np.nan, r)
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """r for every ordered pair of columns, diagonal included, pairwise complete."""
-    aggs, rows = [], []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            aggs.append(pearson(F.col(b).cast("double"), F.col(a).cast("double")).alias(f"r_{i}_{j}"))
-    one = df.agg(*aggs)
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            tag = f"r_{min(i, j)}_{max(i, j)}"
-            rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                 F.col(tag).alias("r")))
-    return one.select(F.inline(F.array(*rows)))
+    """r for every ordered pair of columns, diagonal included, pairwise complete.
+
+    Each task reduces its rows to a few matrices, as large as the result; only
+    these are merged.
+    """
+    cols = list(cols)
+    shape = (5, len(cols), len(cols))
+
+    def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = None
+        for batch in batches:
+            if batch.num_rows:
+                values = np.stack([c.fill_null(0.0).to_numpy(zero_copy_only=False) for c in batch.columns], 1)
+                present = np.stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns], 1)
+                new = _CoMoments.of_rows(values, present)
+                state = new if state is None else state.add(new)
+        yield pa.RecordBatch.from_arrays([pa.array([state.packed()] if state else [], pa.binary())], ["state"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = _CoMoments(np.zeros(shape))
+        for batch in batches:
+            for packed in batch.column(0).to_pylist():
+                state = state.add(_CoMoments(np.frombuffer(packed).reshape(shape)))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(cols, len(cols))), pa.array(cols * len(cols)),
+             pa.array(state.correlations().ravel().tolist(), pa.float64())], ["col_a", "col_b", "r"])
+
+    states = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInArrow(reduce_rows, "state binary")
+    return states.repartition(1).mapInArrow(merge, "col_a string, col_b string, r double")
 
 
 # ---------------------------------------------------------------------------

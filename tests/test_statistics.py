@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +116,21 @@ def test_levels_that_differ_in_case_and_columns_without_values(spark):
     assert got == {("x", "Good"): 1, ("x", "good"): 1, ("y", "Good"): 1, ("y", "good"): 0}
     screen = {r.feature: (r.chi2, r.p_value, r.dof, r.n) for r in stats.chi_square_screen(df, ["a", "c"], "b").collect()}
     assert screen["c"] == (0.0, 1.0, 0, 0) and screen["a"][2:] == (1, 3)
+
+
+def test_correlation_matrix_over_parts_gaps_and_constants(spark):
+    rng = np.random.default_rng(6)
+    values = rng.normal(size=(900, 3)) * [1, 1e-3, 50] + [1e6, 0, 3]
+    values[:, 2] += values[:, 0]
+    table = [[None if rng.random() < 0.3 else float(x) for x in row] + [0.1, None if i % 9 else float("nan")]
+             for i, row in enumerate(values)]
+    names = ["a", "b", "c", "constant", "wild"]
+    df = spark.createDataFrame(table, ", ".join(f"{n} double" for n in names)).repartition(7)
+    got = {(r.col_a, r.col_b): r.r for r in stats.correlation_matrix(df, names).collect()}
+    for i in range(3):
+        for j in range(3):
+            x, y = np.array([(r[i], r[j]) for r in table if r[i] is not None and r[j] is not None]).T
+            assert abs(got[names[i], names[j]] - np.corrcoef(x, y)[0, 1]) < 1e-9
+        assert got[names[i], "constant"] is None and math.isnan(got["wild", names[i]])
+    assert got["constant", "constant"] is None and len(got) == 25
+    assert {r.r for r in stats.correlation_matrix(df.limit(0), names).collect()} == {None}
