@@ -24,7 +24,7 @@ from claimlens.llm.storage import new_folder
 from claimlens.sources.tables import read_table
 
 
-def tokenizer_path(name: str = "piece_bpe_32k.model") -> str:
+def tokenizer_path(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -54,9 +54,9 @@ def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Binary shards of all documents' token sequences in training order, each also a file of its own."""
-    shards = tokens.training_shards(read_table(spark, data_dir, "documents"), tokenizer_path())
-    return tokens.write_shard_files(shards, new_folder(spark, "shards"))
+    """Files with all documents' token sequences in training order."""
+    return tokens.write_training_shards(read_table(spark, data_dir, "documents"), tokenizer_path(),
+                                        new_folder(spark, "shards"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

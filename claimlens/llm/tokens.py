@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,9 +16,13 @@ from pyspark.sql import types as T
 
 from claimlens.llm.storage import saved
 
-END, PAD = 2, 0
+END, PAD = 50256, 50257  # ids that the vocabularies of 50,256 pieces leave free
+# How these vocabularies split a text before they merge bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONGEST = 100_000
 ROUNDS = 6
 _ROW_BITS = 33  # Spark numbers rows as the partition's number, then 33 bits of position
+_GAP = "\0\0"  # follows every sequence in a shard
 
 
 def feistel(values: np.ndarray, half_bits: int, key: int) -> np.ndarray:
@@ -46,43 +51,79 @@ def global_slots(ordinals: np.ndarray, total: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
+
+def load_tokenizer(path: str):
+    """The byte-level tokenizer of a rank file: lines of a piece in base 64 and its id."""
+    import tiktoken
+
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def text_parts(text: str) -> Iterator[str]:
+    """Cut a very long text where the pattern does so too, as its search runs out of stack on long runs.
+
+    Parts end before a single space between words; a run of ``LONGEST`` characters
+    without one is cut anywhere, which changes its ids but not the text they stand for.
+    """
+    at = 0
+    while len(text) - at > LONGEST:
+        tail = at + LONGEST - 1000
+        spaces = [m.start() for m in re.finditer(r"(?<=\S) (?=\S)", text[tail:at + LONGEST])]
+        stop = tail + spaces[-1] if spaces else at + LONGEST
+        yield text[at:stop]
+        at = stop
+    yield text[at:]
+
+
 def token_sequences(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
-    """Cut each document's token ids into sequences of ``length``.
+    """Pack the documents' token ids end to end into sequences of ``length`` ids.
 
-    A document ends with the end-of-text id; its last sequence is filled up
-    with the padding id.  Ids are 16-bit little-endian numbers, compressed as
-    ``packed`` while they travel.  NULL and empty texts give one sequence that
-    holds the end id alone.  ``tokenizer`` is the path of a SentencePiece model
-    of at most 65,536 pieces that every executor can read.
+    Each document ends with the end-of-text id, so NULL and empty texts give that
+    id alone.  Only the last sequence of a task is filled up, with the padding id.
+    Returns ``doc_ids``, the documents with ids in the sequence in their order, and
+    ``data``, the ids as 16-bit little-endian numbers.  ``tokenizer`` is the path of
+    a rank file that every executor can read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import sentencepiece
+        encode = load_tokenizer(tokenizer).encode_ordinary
+        # The ids not yet in a sequence, their documents, and where these start.
+        rest, owners, starts = np.zeros(0, "<u2"), pa.array([], pa.int64()), np.zeros(0, np.int64)
+
+        def cut(count: int) -> pa.RecordBatch:
+            edges = np.arange(count + 1) * length
+            first = np.searchsorted(starts, edges[:-1], "right") - 1
+            sizes = np.searchsorted(starts, edges[1:], "left") - first
+            offsets = np.concatenate(([0], np.cumsum(sizes)))
+            inside = np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], sizes)
+            data = [row.tobytes() for row in rest[:count * length].reshape(count, length)]
+            return pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), owners.take(pa.array(inside))),
+                 pa.array(data, pa.binary())], ["doc_ids", "data"])
 
-        model = sentencepiece.SentencePieceProcessor(model_file=tokenizer)
-        pack = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             texts = pc.fill_null(batch.column(1), "")
-            # Slices of a megabyte or so, or of one longer text, bound the lists of ids.
+            # Slices of a megabyte or so, or of one longer text, bound the ids in memory.
             sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) >> 20
             cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
             for start, stop in zip(cuts, cuts[1:]):
-                ids, parts, sizes, packed = batch.column(0)[start:stop].to_pylist(), [], [], []
-                rows = []
-                for doc_id, encoded in zip(ids, model.encode(texts[start:stop].to_pylist(), num_threads=1)):
-                    tokens = np.array(encoded + [END], "<u2")
-                    for part, at in enumerate(range(0, len(tokens), length)):
-                        piece = tokens[at:at + length]
-                        rows.append(doc_id)
-                        parts.append(part)
-                        sizes.append(len(piece))
-                        packed.append(pack.compress(piece.tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows, pa.int64()), pa.array(parts, pa.int32()),
-                     pa.array(sizes, pa.int32()), pa.array(packed, pa.binary())],
-                    ["doc_id", "part", "n_tokens", "packed"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, part int, n_tokens int, packed binary")
+                ids = [np.array([i for part in text_parts(text) for i in encode(part)] + [END], "<u2")
+                       for text in texts[start:stop].to_pylist()]
+                ends = len(rest) + np.cumsum([0, *map(len, ids)])
+                rest, starts = np.concatenate((rest, *ids)), np.concatenate((starts, ends[:-1]))
+                owners = pa.concat_arrays([owners, batch.column(0)[start:stop]])
+                if count := len(rest) // length:
+                    yield cut(count)
+                    kept = len(starts) if len(rest) == count * length else \
+                        int(np.searchsorted(starts, count * length, "right")) - 1
+                    rest, owners, starts = rest[count * length:], owners[kept:], starts[kept:] - count * length
+        if len(rest):
+            rest = np.concatenate((rest, np.full(length - len(rest), PAD, "<u2")))
+            yield cut(1)
+
+    return (docs.select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(run, "doc_ids array<long>, data binary"))
 
 
 def with_slots(sequences: DataFrame, key: int) -> tuple[DataFrame, int]:
@@ -113,80 +154,66 @@ def with_slots(sequences: DataFrame, key: int) -> tuple[DataFrame, int]:
     return table.mapInArrow(run, schema), total
 
 
-def training_shards(docs: DataFrame, tokenizer: str, length: int = 512, per_shard: int = 1024,
-                    key: int = 2024) -> DataFrame:
-    """All sequences in training order, one row per binary shard.
 
-    The sequence of slot s is the 2 * ``length`` bytes at position
-    ``s % per_shard`` of shard ``s // per_shard``, so a reader resumes at any
-    slot without an index.  Columns: ``shard``, ``first_slot``,
-    ``n_sequences``, ``stride`` in bytes, ``n_tokens`` without padding,
-    ``doc_ids`` of the sequences in slot order, and ``data``.  Only the last
-    shard may be shorter.  An empty table gives no shards.
-    """
-    placed, total = with_slots(token_sequences(docs, tokenizer, length), key)
-    shards = max(-(-total // per_shard), 1)
-    # Slots are dense, so equal ranges of shards need no sampling.
-    ranges = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (placed.withColumn("shard", F.floor(F.col("slot") / per_shard))
-               .select("shard", "slot", "doc_id", "n_tokens", "packed")
-               .repartitionById(ranges, F.floor(F.col("shard") * ranges / shards).cast("int"))
-               .sortWithinPartitions("slot"))
-    schema = ("shard long, first_slot long, n_sequences int, stride int, n_tokens long, "
-              "doc_ids array<long>, data binary")
-    names = [part.split()[0] for part in schema.split(", ")]
+def in_order(placed: DataFrame, per_shard: int, shards: int) -> DataFrame:
+    """Bring sequences to their shards, one partition each, sorted by slot.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor()
-        shard, slots, doc_ids, tokens, data = None, 0, [], 0, bytearray()
-
-        def finished() -> pa.RecordBatch:
-            row = [shard, shard * per_shard, slots, 2 * length, tokens, doc_ids, bytes(data)]
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(),
-                     pa.list_(pa.int64()), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
-
-        for batch in batches:
-            for at, _, doc_id, n_tokens, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                if at != shard:
-                    if slots:
-                        yield finished()
-                    shard, slots, doc_ids, tokens, data = at, 0, [], 0, bytearray()
-                ids = unpack.decompress(packed)
-                data += ids + PAD.to_bytes(2, "little") * (length - n_tokens)
-                slots, tokens = slots + 1, tokens + n_tokens
-                doc_ids.append(doc_id)
-        if slots:
-            yield finished()
-
-    return ordered.mapInArrow(run, schema)
-
-
-def write_shard_files(shards: DataFrame, folder: str) -> DataFrame:
-    """Write every shard as the file ``shard-NNNNNNNN.bin`` of a shared folder or store.
-
-    Each task writes a file of its own name and then renames it, so a repeated
-    task leaves the same complete file.  Returns all columns of ``shards`` and
-    the file's ``path``; the files are there once the result has been computed.
+    The sequences that a batch sends to the same shard travel as one compressed
+    block.  Returns ``slot`` and ``data``.
     """
-    names = [*shards.columns, "path"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import uuid
-
-        from pyarrow import fs
-
-        store, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
-        store.create_dir(root, recursive=True)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            slots = batch.column(0).to_numpy()
+            order = np.argsort(slots)
+            slots, data = slots[order], batch.column(1).take(pa.array(order)).to_pylist()
+            starts = np.flatnonzero(np.diff(slots // per_shard, prepend=-1))
+            stops = [*starts[1:].tolist(), len(slots)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((slots[starts] // per_shard).astype(np.int32)),
+                 pa.array([slots[a:b].tobytes() for a, b in zip(starts, stops)], pa.binary()),
+                 pa.array([press.compress(b"".join(data[a:b])) for a, b in zip(starts, stops)], pa.binary())],
+                ["shard", "slots", "block"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdDecompressor()
         for batch in batches:
-            paths = []
-            for shard, data in zip(batch.column("shard"), batch.column("data")):
-                path = os.path.join(root, f"shard-{shard.as_py():08d}.bin")
-                draft = f"{path}.{uuid.uuid4().hex}"
-                with store.open_output_stream(draft) as out:
-                    out.write(data.as_buffer())
-                store.move(draft, path)
-                paths.append(path)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(paths, pa.string())], names)
-
-    return shards.mapInArrow(run, T.StructType([*shards.schema.fields, T.StructField("path", T.StringType())]))
+            for packed, block in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                slots, data = np.frombuffer(packed, np.int64), press.decompress(block)
+                size = len(data) // len(slots)
+                rows = [data[at:at + size] for at in range(0, len(data), size)]
+                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(rows, pa.binary())], ["slot", "data"])
+
+    return (placed.select("slot", "data").mapInArrow(pack, "shard int, slots binary, block binary")
+            .repartitionById(shards, F.col("shard"))
+            .mapInArrow(unpack, "slot long, data binary").sortWithinPartitions("slot"))
+
+
+def write_training_shards(docs: DataFrame, tokenizer: str, folder: str, length: int = 512,
+                          per_shard: int = 32_768, key: int = 2024) -> DataFrame:
+    """Write all sequences in training order as binary shards, one file each, to a new ``folder``.
+
+    The sequence of slot s is the 2 * ``length`` bytes at ``s % per_shard`` times
+    the stride in shard ``s // per_shard``, so a reader resumes at any slot
+    without an index; two zero bytes follow each sequence.  Spark writes and
+    commits the files, wherever its own tables can lie.  Returns a row per file:
+    ``shard``, ``first_slot``, ``n_sequences``, ``stride`` in bytes, ``path``, and
+    ``doc_ids``, the documents in the shard in slot order, once per sequence.  Only
+    the last shard may be shorter.  An empty table gives no shards.  Raise
+    ``per_shard`` for large corpora: a task writes one shard, and sorts it on disk
+    where it must.
+    """
+    placed, total = with_slots(token_sequences(docs, tokenizer, length), key)
+    shard, stride = F.floor(F.col("slot") / per_shard), 2 * length + len(_GAP)
+    (in_order(placed, per_shard, max(-(-total // per_shard), 1)).select(F.col("data").cast("string"))
+     .write.option("lineSep", _GAP).text(folder))
+    # A task writes the shard of its own number, which Spark puts into the file's name.
+    files = (docs.sparkSession.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+             .where("length > 0")
+             .select(F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long").alias("shard"), "path"))
+    rows = (placed.groupBy(shard.alias("shard"))
+            .agg(F.count("*").cast("int").alias("n_sequences"),
+                 F.array_sort(F.collect_list(F.struct("slot", "doc_ids"))).alias("rows")))
+    return rows.join(files, "shard").select(
+        "shard", (F.col("shard") * per_shard).alias("first_slot"), "n_sequences",
+        F.lit(stride).alias("stride"), F.flatten("rows.doc_ids").alias("doc_ids"), "path")

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-import os
+from collections import Counter
 
 import numpy as np
-import sentencepiece
 
 from claimlens.llm import jobs, tokens
 from claimlens.llm.storage import new_folder
 
 
+def written(spark, docs, length, per_shard, key=2024):
+    return tokens.write_training_shards(docs, jobs.tokenizer_path(), new_folder(spark, "shards"),
+                                        length, per_shard, key).orderBy("shard").collect()
+
+
+def sequences(shards, length):
+    """The ids of every slot, read from the shards' files."""
+    for shard in shards:
+        with open(shard.path.removeprefix("file:"), "rb") as file:
+            rows = np.frombuffer(file.read(), "<u2").reshape(shard.n_sequences, shard.stride // 2)
+        assert not rows[:, length:].any()
+        yield from rows[:, :length]
+
+
 def test_slots_are_a_permutation():
     for total in (1, 2, 5, 1000, 4097):
         slots = tokens.global_slots(np.arange(total), total, 7)
@@ -19,34 +32,47 @@ def test_slots_are_a_permutation():
 
 
 def test_shards_hold_every_text(spark):
-    rows = [(i, f"text {i} é\n" * (i % 40), 0) for i in range(300)] + [(None, None, 0), (7, "again", 0),
-                                                                      (900, "long words " * 60_000, 0)]
+    rows = [(i, f"text {i} é\n" * (i % 40), 0) for i in range(300)] + [
+        (None, None, 0), (7, "again", 0), (900, "long words " * 60_000, 0), (901, " " * 1_200_000 + "!" * 1_200_000, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, slot int")
-    shards = tokens.training_shards(docs, jobs.tokenizer_path(), 64, 100).orderBy("shard").collect()
-    assert [s.n_sequences for s in shards[:-1]] == [100] * (len(shards) - 1)
-    assert [s.first_slot for s in shards] == [100 * i for i in range(len(shards))]
-    model = sentencepiece.SentencePieceProcessor(model_file=jobs.tokenizer_path())
-    want, got = [], []
-    for doc_id, text, _ in rows:
-        ids = model.encode(text or "") + [tokens.END]
-        want += [(doc_id or -1, tuple((ids[i:i + 64] + [tokens.PAD] * 64)[:64])) for i in range(0, len(ids), 64)]
-    for shard in shards:
-        table = np.frombuffer(shard.data, "<u2").reshape(-1, 64)
-        got += [(doc_id or -1, tuple(row)) for doc_id, row in zip(shard.doc_ids, table.tolist())]
-    assert sorted(got) == sorted(want) and [g for g, _ in got] != sorted(g for g, _ in got)
-    assert tokens.training_shards(docs.limit(0), jobs.tokenizer_path()).count() == 0
+    shards = written(spark, docs, 64, 1000)
+    assert [s.n_sequences for s in shards[:-1]] == [1000] * (len(shards) - 1) and len(shards) > 2
+    assert [s.first_slot for s in shards] == [1000 * i for i in range(len(shards))]
+    slots = list(sequences(shards, 64))
+    # Undoing the permutation gives the documents end to end again.
+    order = tokens.global_slots(np.arange(len(slots)), len(slots), 2024)
+    stream = np.concatenate([slots[s] for s in order])
+    stream = stream[stream != tokens.PAD]
+    decode = tokens.load_tokenizer(jobs.tokenizer_path()).decode
+    texts = [decode(part[:-1].tolist()) for part in np.split(stream, np.flatnonzero(stream == tokens.END) + 1)[:-1]]
+    assert Counter(texts) == Counter(text or "" for _, text, _ in rows)
+    assert {i for s in shards for i in s.doc_ids} == {doc_id for doc_id, _, _ in rows}
+
+
+def test_documents_are_named_once_per_sequence(spark):
+    docs = spark.createDataFrame([(i, "some text " * i) for i in range(50)], "doc_id long, text string").coalesce(1)
+    shards = written(spark, docs, 16, 8)
+    rows = list(sequences(shards, 16))
+    # A sequence holds one document more than ends within it, unless it closes with an end.
+    parts = sum(int((r == tokens.END).sum()) + int(r[-1] not in (tokens.END, tokens.PAD)) for r in rows)
+    assert sum(len(s.doc_ids) for s in shards) == parts
+
+
+def test_long_texts_are_cut_where_the_ids_stay_the_same():
+    encode = tokens.load_tokenizer(jobs.tokenizer_path()).encode_ordinary
+    text = "Don't stop  here, 12 more.\n " * 12_000
+    parts = list(tokens.text_parts(text))
+    assert len(parts) > 3 and "".join(parts) == text
+    assert [i for part in parts for i in encode(part)] == encode(text)
 
 
-def test_shard_files(spark):
-    docs = spark.createDataFrame([(i, "some text " * i) for i in range(50)], "doc_id long, text string")
-    shards = tokens.training_shards(docs, jobs.tokenizer_path(), 16, 8)
-    files = tokens.write_shard_files(shards, new_folder(spark, "shards")).collect()
-    sizes = {r.shard: len(r.data) for r in shards.collect()}
-    assert {r.shard: os.path.getsize(r.path) for r in files} == sizes
+def test_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert written(spark, docs, 16, 8) == []
 
 
-def test_job_leaves_files_that_can_be_read_from_any_slot(spark, small_dir):
+def test_job_writes_files_that_can_be_read_from_any_slot(spark, small_dir):
     for r in jobs.training_shards(spark, small_dir).collect():
-        with open(r.path, "rb") as file:
+        with open(r.path.removeprefix("file:"), "rb") as file:
             file.seek((r.n_sequences - 1) * r.stride)
-            assert file.read() == r.data[-r.stride:]
+            assert len(file.read()) == r.stride
