@@ -63,8 +63,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token sequences of all copies in training order, as files of fixed-stride binary shards."""
-    shards = tokens.training_shards(docs, jobs.tokenizer_path())
-    return tokens.write_shard_files(shards, new_folder(spark, "shards"))
+    return tokens.write_training_shards(docs, jobs.tokenizer_path(), new_folder(spark, "shards"))
 
 
 STAGES = [
