@@ -108,12 +108,20 @@ def shared_bin_counts(df: DataFrame, sample: DataFrame, value: str) -> DataFrame
                       ).orderBy("bin")
 
 
+# Kernel sums: bins a sixteenth of the bandwidth wide, and eight terms of the series in each.
+_BINS_PER_BANDWIDTH, _TERMS = 16, 8
+
+
 def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid from min to max, Scott-style bandwidth.
 
-    Each distinct value, weighted by its row count, adds its kernel to every
-    grid point; the grid points are generated per value with ``sequence``
-    and summed with a partial aggregate on the point number.
+    Values are counted into narrow bins.  With u the distance from a grid point to
+    a bin's middle and d that from the middle to a value, in bandwidths, the kernel
+    exp(-(u - d)^2 / 2) is exp(-u^2 / 2) * exp(-d^2 / 2) * exp(u * d), so a bin
+    needs only the sums of exp(-d^2 / 2) * d^j to add all its values to a grid point.
+    As d is 1/32 at most, the relative error is below 1e-9 within 8 bandwidths of a
+    value and below 1e-6 within 16, where the kernel has fallen to 1e-56.  The cost
+    after the one pass over the rows depends on the number of bins alone.
     """
     spark = df.sparkSession
     v = F.col(value).cast("double")
@@ -128,14 +136,25 @@ def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
         return xs.withColumn("density", F.lit(None).cast("double"))
     h = s * n ** (-0.2)
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    counts = (df.select(v.alias("_v")).where(F.col("_v").isNotNull())
-              .groupBy("_v").agg(F.count(F.lit(1)).alias("_k")))
-    spread = counts.select("_v", "_k", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    x = F.lit(lo) + F.col("point").cast("double") * F.lit(step)
-    z = (x - F.col("_v")) / F.lit(h)
-    sums = spread.groupBy("point").agg(F.sum(F.col("_k") * F.exp(-z * z / 2)).alias("_s"))
+    place = (v - F.lit(lo)) / F.lit(h / _BINS_PER_BANDWIDTH)
+    binned = (df.where(v.isNotNull()).select(place.alias("place"), F.floor(place).alias("bin"))
+              .select("bin", ((F.col("place") - F.col("bin") - 0.5) / _BINS_PER_BANDWIDTH).alias("d")))
+    weight, d = F.exp(-F.col("d") * F.col("d") / 2), F.col("d")
+    power, moments = weight, []
+    for j in range(_TERMS):
+        moments.append(F.sum(power).alias(f"m{j}"))
+        power = power * d
+    bins = binned.groupBy("bin").agg(*moments)
+    spread = bins.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    middle = (F.col("bin") + 0.5) / _BINS_PER_BANDWIDTH
+    u = F.col("u")
+    series = F.col(f"m{_TERMS - 1}")
+    for j in range(_TERMS - 1, 0, -1):
+        series = F.col(f"m{j - 1}") + series * u / j
+    sums = (spread.withColumn("u", F.col("point") * F.lit(step / h) - middle)
+            .groupBy("point").agg(F.sum(F.exp(-u * u / 2) * series).alias("total")))
     return (xs.join(sums, "point", "left")
-            .select("point", "x", (F.coalesce("_s", F.lit(0.0)) * F.lit(norm)).alias("density"))
+            .select("point", "x", (F.coalesce("total", F.lit(0.0)) * F.lit(norm)).alias("density"))
             .orderBy("point"))
 
 
