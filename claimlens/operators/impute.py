@@ -2,7 +2,8 @@
 
 Each fitted fill computes its statistic with one aggregate over the current
 rows, brings the few fitted numbers (one per group at most, over a
-categorical group column) to the driver, and applies them as literals.  The
+categorical group column) to the driver, and applies them as literals.
+Callers that have fitted several fills in one pass hand the numbers in.  The
 resulting plan stays a chain of projections over the scan, with no join back
 to the table, however many fills are chained.
 """
@@ -60,9 +61,10 @@ def fit_group_quantiles(df: DataFrame, col: str, by: str,
 
 
 def impute_group_quantile(df: DataFrame, col: str = "annual_income", by: str = "occupation",
-                          probs: Mapping[str, float] = INCOME_FILL_PROBS) -> DataFrame:
+                          probs: Mapping[str, float] = INCOME_FILL_PROBS,
+                          fitted: Mapping[str, float | None] | None = None) -> DataFrame:
     """Fill a missing value with its group's quantile; unlisted groups stay NULL."""
-    fitted = fit_group_quantiles(df, col, by, probs)
+    fitted = fit_group_quantiles(df, col, by, probs) if fitted is None else fitted
     fill = _literal_lookup(F.col(by), fitted).cast(df.schema[col].dataType)
     return df.withColumn(col, F.coalesce(F.col(col), fill))
 
@@ -73,17 +75,17 @@ def impute_by_rules(df: DataFrame, col: str = "number_of_dependents", rule: Colu
     return df.withColumn(col, F.coalesce(F.col(col), rule.cast(df.schema[col].dataType)))
 
 
-def impute_mean(df: DataFrame, col: str = "health_score") -> DataFrame:
+def impute_mean(df: DataFrame, col: str = "health_score", mean: float | None = None) -> DataFrame:
     """Fill a missing value with the mean of the present ones."""
-    mean = df.agg(F.avg(F.col(col).cast("double"))).first()[0]
+    mean = df.agg(F.avg(F.col(col).cast("double"))).first()[0] if mean is None else mean
     if mean is None:
         return df
     return df.withColumn(col, F.coalesce(F.col(col).cast("double"), F.lit(float(mean))))
 
 
-def impute_median(df: DataFrame, col: str = "previous_claims") -> DataFrame:
+def impute_median(df: DataFrame, col: str = "previous_claims", med: float | None = None) -> DataFrame:
     """Fill a missing value with the interpolated median; the column becomes double."""
-    med = scalar_quantiles(df, col, [0.5])[0]
+    med = scalar_quantiles(df, col, [0.5])[0] if med is None else med
     filled = F.col(col).cast("double")
     if med is not None:
         filled = F.coalesce(filled, F.lit(float(med)))
@@ -91,11 +93,13 @@ def impute_median(df: DataFrame, col: str = "previous_claims") -> DataFrame:
 
 
 def impute_binned_median(df: DataFrame, col: str = "credit_score", source: str = "annual_income",
-                         edges: Sequence[float] = INCOME_BAND_EDGES) -> DataFrame:
+                         edges: Sequence[float] = INCOME_BAND_EDGES,
+                         fitted: Mapping[int, float] | None = None) -> DataFrame:
     """Fill a missing value with the median of its right-closed ``source`` band."""
-    binned = df.withColumn("_band", cut_index(F.col(source), edges))
-    fitted = {r["_band"]: float(r["quantiles"][0])
-              for r in quantiles(binned.where(F.col("_band").isNotNull()), col, [0.5], ["_band"]).collect()}
+    if fitted is None:
+        binned = df.withColumn("_band", cut_index(F.col(source), edges))
+        fitted = {r["_band"]: float(r["quantiles"][0])
+                  for r in quantiles(binned.where(F.col("_band").isNotNull()), col, [0.5], ["_band"]).collect()}
     fill = _literal_lookup(cut_index(F.col(source), edges), fitted)
     return df.withColumn(col, F.coalesce(F.col(col), fill.cast(df.schema[col].dataType)))
 
@@ -118,7 +122,8 @@ def row_uniform(seed: int, cols: Sequence[str]) -> Column:
     return (F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53)))
 
 
-def impute_from_distribution(df: DataFrame, col: str = "customer_feedback", seed: int = 7) -> DataFrame:
+def impute_from_distribution(df: DataFrame, col: str = "customer_feedback", seed: int = 7,
+                             counts: Mapping[str, int] | None = None) -> DataFrame:
     """Fill each missing value with an independent draw from the observed shares.
 
     The levels (few) and their shares are fitted in one aggregate; each row's
@@ -126,19 +131,19 @@ def impute_from_distribution(df: DataFrame, col: str = "customer_feedback", seed
     order.  The hash is of ``ROW_ID`` if the rows have it, so that equal rows
     draw independently, and of the row's values otherwise.
     """
-    counts = (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-              .orderBy(col).collect())
-    total = sum(r["n"] for r in counts)
+    if counts is None:
+        counts = dict(df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1))).collect())
+    levels, total = sorted(counts), sum(counts.values())
     if total == 0:
         return df
     u = row_uniform(seed, [ROW_ID] if ROW_ID in df.columns else df.columns)
     cum = 0
     expr = None
-    for r in counts[:-1]:
-        cum += r["n"]
+    for level in levels[:-1]:
+        cum += counts[level]
         cond = u < F.lit(cum / total)
-        expr = F.when(cond, F.lit(r[col])) if expr is None else expr.when(cond, F.lit(r[col]))
-    last = F.lit(counts[-1][col])
+        expr = F.when(cond, F.lit(level)) if expr is None else expr.when(cond, F.lit(level))
+    last = F.lit(levels[-1])
     draw = last if expr is None else expr.otherwise(last)
     return df.withColumn(col, F.coalesce(F.col(col), draw))
 
@@ -154,9 +159,10 @@ def patch_cell(df: DataFrame, key: str, key_value, col: str, value) -> DataFrame
                          .otherwise(F.col(col)).cast(df.schema[col].dataType))
 
 
-def iqr_fences(df: DataFrame, col: str, k: float = 1.0) -> tuple[float | None, float | None]:
+def iqr_fences(df: DataFrame, col: str, k: float = 1.0,
+               quartiles: tuple[float, float] | None = None) -> tuple[float | None, float | None]:
     """(q1 - k*iqr, q3 + k*iqr) with interpolated quartiles."""
-    q1, q3 = scalar_quantiles(df, col, [0.25, 0.75])
+    q1, q3 = scalar_quantiles(df, col, [0.25, 0.75]) if quartiles is None else quartiles
     if q1 is None:
         return None, None
     iqr = q3 - q1
@@ -176,7 +182,8 @@ def iqr_outliers(df: DataFrame, col: str = "premium_amount", k: float = 1.0) ->
     return df.where(outlier_condition(F.col(col), low, high))
 
 
-def iqr_trim(df: DataFrame, col: str = "premium_amount", k: float = 1.0) -> DataFrame:
+def iqr_trim(df: DataFrame, col: str = "premium_amount", k: float = 1.0,
+             quartiles: tuple[float, float] | None = None) -> DataFrame:
     """Rows strictly inside the fences, and rows with a NULL value."""
-    low, high = iqr_fences(df, col, k)
+    low, high = iqr_fences(df, col, k, quartiles)
     return df.where(~outlier_condition(F.col(col), low, high))

@@ -18,12 +18,14 @@ Two plans give the same answer:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.session import ensure_checkpoint_dir
+from claimlens.sources.publish import saved
 
 # Above this many distinct values in one group, quantiles switch to the rank plan.
 DISTINCT_LIMIT = 500_000
@@ -127,3 +129,34 @@ def scalar_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
 
 def median(df: DataFrame, value: str | Column, distinct_limit: int | None = None) -> float | None:
     return scalar_quantiles(df, value, [0.5], distinct_limit)[0]
+
+
+class Fitted(NamedTuple):
+    """Figures of one group of values: their number, mean and quantiles by probability."""
+
+    n: int
+    mean: float
+    quantiles: dict[float, float]
+
+
+def fit_together(df: DataFrame, columns: Mapping[str, tuple[Column, Column]], probs: Sequence[float],
+                 distinct_limit: int | None = None) -> dict[str, dict[str | None, Fitted]]:
+    """Fit several columns, each by groups of its own, in one pass over the rows.
+
+    ``columns`` maps a name to a value and the group that the row belongs to.
+    The pass counts rows per name, group and distinct value; all figures come from
+    these counts.  Returns the figures by name and by the group's text.  NULL and
+    NaN values don't count, and a group without others is absent.
+    """
+    items = [F.struct(F.lit(name).alias("name"), group.cast("string").alias("group"), value.cast("double").alias("_v"))
+             for name, (value, group) in columns.items()]
+    by = ["name", "group"]
+    counts = saved(_value_counts(df.select(F.inline(F.array(*items))), "_v", by), "value-counts")
+    sizes = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("distinct"), (F.sum(F.col("_v") * F.col("_k")) / F.sum("_k")).alias("mean"))
+    means = {(r["name"], r["group"]): r for r in sizes.collect()}
+    limit = DISTINCT_LIMIT if distinct_limit is None else distinct_limit
+    plan = _by_frequency if max((r["distinct"] for r in means.values()), default=0) <= limit else _by_rank
+    out: dict[str, dict[str | None, Fitted]] = {name: {} for name in columns}
+    for r in plan(counts, probs, by).collect():
+        out[r["name"]][r["group"]] = Fitted(r["n"], means[r["name"], r["group"]]["mean"], dict(zip(probs, r["quantiles"])))
+    return out

@@ -16,6 +16,9 @@ the rows that remain at its step:
 11. drop rows missing feedback and credit score together
 12. fill feedback by draws from its shares; fill a missing duration with 5 years
 13. trim premium outliers beyond the 1.0 IQR fences
+
+Statistics whose rows are the same are fitted together: the recipe reads the
+table three times, before steps 6, 8 and 12.
 """
 
 from __future__ import annotations
@@ -25,8 +28,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.functions.bands import cut_index
 from claimlens.functions.convert import time_of_day
 from claimlens.operators import impute, profile
+from claimlens.operators.quantiles import fit_together
 from claimlens.operators.relational import drop_all_null, drop_any_null, drop_sentinel
 
 Step = tuple[str, Callable[[DataFrame], DataFrame]]
@@ -37,8 +42,43 @@ def start_time_category(df: DataFrame, col: str = "policy_start_date") -> DataFr
     return df.withColumn(col, time_of_day(F.col(col)))
 
 
-def cleaning_steps(seed: int = 42, duration_fill: float = 5.0, iqr_k: float = 1.0) -> list[Step]:
-    """The recipe as named steps, each a function of the current rows."""
+def _fit_incomes(df: DataFrame) -> dict:
+    """Income quantile of each occupation."""
+    probs = impute.INCOME_FILL_PROBS
+    rows = df.where(F.col("occupation").isin(list(probs)))
+    found = fit_together(rows, {"income": (F.col("annual_income"), F.col("occupation"))}, sorted(set(probs.values())))
+    return {"incomes": {name: group.quantiles[probs[name]] for name, group in found["income"].items()}}
+
+
+def _fit_scores(df: DataFrame) -> dict:
+    """Mean health score, median claims, and median credit score of each income band."""
+    everyone = F.lit("all")
+    band = cut_index(F.col("annual_income"))
+    found = fit_together(df, {
+        "health": (F.col("health_score"), everyone), "claims": (F.col("previous_claims"), everyone),
+        "credit": (F.when(band.isNotNull(), F.col("credit_score")), band)}, [0.5])
+    health, claims = found["health"].get("all"), found["claims"].get("all")
+    return {"health": health and health.mean, "claims": claims and claims.quantiles[0.5],
+            "credit": {int(group): fitted.quantiles[0.5] for group, fitted in found["credit"].items()}}
+
+
+def _fit_feedback_and_premium(df: DataFrame) -> dict:
+    """Rows of each feedback level, and the premium's quartiles."""
+    level = F.col("customer_feedback")
+    found = fit_together(df, {"feedback": (F.when(level.isNotNull(), F.lit(0.0)), level),
+                              "premium": (F.col("premium_amount"), F.lit("all"))}, [0.25, 0.75])
+    premium = found["premium"].get("all")
+    return {"feedback": {group: fitted.n for group, fitted in found["feedback"].items()},
+            "quartiles": premium and (premium.quantiles[0.25], premium.quantiles[0.75])}
+
+
+# What is fitted right before a step, for that step and later ones.
+FITS = {"fill_income_by_occupation_quantile": _fit_incomes, "fill_dependents_and_health_score": _fit_scores,
+        "fill_feedback_and_duration": _fit_feedback_and_premium}
+
+
+def cleaning_steps(fitted: dict, seed: int = 42, duration_fill: float = 5.0, iqr_k: float = 1.0) -> list[Step]:
+    """The recipe as named steps, each a function of the current rows and of what ``fitted`` holds by then."""
     return [
         ("drop_sparse_rows", lambda d: drop_all_null(
             d, ["occupation", "previous_claims", "credit_score", "number_of_dependents"])),
@@ -48,28 +88,30 @@ def cleaning_steps(seed: int = 42, duration_fill: float = 5.0, iqr_k: float = 1.
         ("fill_occupation_from_income", impute.impute_from_thresholds),
         ("drop_missing_income_credit_health_feedback", lambda d: drop_all_null(
             d, ["annual_income", "credit_score", "health_score", "customer_feedback"])),
-        ("fill_income_by_occupation_quantile", impute.impute_group_quantile),
+        ("fill_income_by_occupation_quantile", lambda d: impute.impute_group_quantile(d, fitted=fitted["incomes"])),
         ("drop_missing_occupation_and_income_and_text_nan", lambda d: drop_sentinel(
             drop_all_null(d, ["occupation", "annual_income"]), "occupation", "nan")),
         ("fill_dependents_and_health_score", lambda d: impute.impute_mean(
-            impute.impute_by_rules(d), "health_score")),
+            impute.impute_by_rules(d), "health_score", fitted["health"])),
         ("start_time_of_day", start_time_category),
         ("fill_claims_and_credit_score", lambda d: impute.impute_binned_median(
-            impute.impute_median(d, "previous_claims"))),
+            impute.impute_median(d, "previous_claims", fitted["claims"]), fitted=fitted["credit"])),
         ("drop_missing_feedback_and_credit_score", lambda d: drop_all_null(
             d, ["customer_feedback", "credit_score"])),
         ("fill_feedback_and_duration", lambda d: impute.fill_constant(
-            impute.impute_from_distribution(d, "customer_feedback", seed),
+            impute.impute_from_distribution(d, "customer_feedback", seed, fitted["feedback"]),
             "insurance_duration", duration_fill)),
-        ("trim_premium_outliers", lambda d: impute.iqr_trim(d, "premium_amount", iqr_k)),
+        ("trim_premium_outliers", lambda d: impute.iqr_trim(d, "premium_amount", iqr_k, fitted["quartiles"])),
     ]
 
 
 def clean_policies(df: DataFrame, seed: int = 42, audit: bool = False):
     """Run the recipe.  With ``audit``, also return the frame after each step."""
     frames = [("input", df)]
-    current = df
-    for name, step in cleaning_steps(seed):
+    current, fitted = df, {}
+    for name, step in cleaning_steps(fitted, seed):
+        if name in FITS:
+            fitted.update(FITS[name](current))
         current = step(current)
         frames.append((name, current))
     return (current, frames) if audit else current

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from claimlens.functions.bands import cut_index, threshold_label
 from claimlens.jobs import cleaning as jobs
 from claimlens.operators import impute
+from claimlens.operators.quantiles import fit_together
+from claimlens.operators.relational import drop_all_null, drop_any_null, drop_sentinel
 from claimlens.plans import cleaning
 from claimlens.sources.tables import policy_records
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_frames_match, assert_matches_sql
 
 CASES = [
     ("drop_sparse_rows", jobs.DROP_SPARSE_ROWS_SQL),
@@ -68,6 +70,34 @@ def test_recipe_runs_and_loses_rows(spark, small_dir):
     assert trail.select("step").distinct().count() == 14
 
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_recipe_equals_its_steps_fitted_one_by_one(spark, request, which):
+    raw = policy_records(spark, request.getfixturevalue(which))
+    rows = drop_all_null(raw, ["occupation", "previous_claims", "credit_score", "number_of_dependents"])
+    rows = drop_any_null(drop_all_null(rows, ["age", "marital_status"]), ["age", "marital_status", "vehicle_age"])
+    rows = drop_all_null(impute.impute_from_thresholds(rows),
+                         ["annual_income", "credit_score", "health_score", "customer_feedback"])
+    rows = drop_all_null(impute.impute_group_quantile(rows), ["occupation", "annual_income"])
+    rows = impute.impute_mean(impute.impute_by_rules(drop_sentinel(rows, "occupation", "nan")), "health_score")
+    rows = impute.impute_binned_median(impute.impute_median(cleaning.start_time_category(rows), "previous_claims"))
+    rows = drop_all_null(rows, ["customer_feedback", "credit_score"])
+    rows = impute.fill_constant(impute.impute_from_distribution(rows, "customer_feedback", 42), "insurance_duration", 5.0)
+    # The mean may differ in its last digits, and the feedback drawn from a hash of it.
+    want = impute.iqr_trim(rows, "premium_amount", 1.0).drop("customer_feedback")
+    assert_frames_match(cleaning.clean_policies(raw).drop("customer_feedback"), want.toPandas())
+
+
+def test_columns_fitted_together(spark):
+    rows = [("a", 1.0, 5), ("a", 2.0, None), ("b", 4.0, 7), (None, 9.0, 8), ("a", 6.0, 1), ("c", None, 1)]
+    df = spark.createDataFrame(rows, "g string, x double, y int")
+    for limit in (1000, 0):
+        got = fit_together(df, {"x": (F.col("x"), F.col("g")), "y": (F.col("y"), F.lit("all"))}, [0.5], limit)
+        assert {g: (f.n, f.mean, f.quantiles[0.5]) for g, f in got["x"].items()} == {
+            "a": (3, 3.0, 2.0), "b": (1, 4.0, 4.0), None: (1, 9.0, 9.0)}
+        assert got["y"]["all"].n == 5 and got["y"]["all"].quantiles[0.5] == 5.0
+    assert fit_together(df.limit(0), {"x": (F.col("x"), F.col("g"))}, [0.5]) == {"x": {}}
+
+
 def test_thresholds_and_bands(spark):
     df = spark.createDataFrame([(None,), (8071.0,), (8072.0,), (44127.0,), (44128.0,)], "x double")
     got = [r[0] for r in df.select(threshold_label(F.col("x"))).collect()]
