@@ -114,22 +114,23 @@ def income_fill_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_policies(policy_records(spark, data_dir))
+    """The cleaned table; equal rows draw their missing feedback independently."""
+    return cleaning.clean_policies(impute.with_row_ids(policy_records(spark, data_dir))).drop(impute.ROW_ID)
 
 
 def cleaning_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = policy_records(spark, data_dir)
-    return cleaning.row_loss(raw, cleaning.clean_policies(raw))
+    return cleaning.row_loss(raw, clean_policies(spark, data_dir))
 
 
 def cleaning_null_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, frames = cleaning.clean_policies(policy_records(spark, data_dir), audit=True)
-    return cleaning.null_audit_trail(frames)
+    _, frames = cleaning.clean_policies(impute.with_row_ids(policy_records(spark, data_dir)), audit=True)
+    return cleaning.null_audit_trail([(name, frame.drop(impute.ROW_ID)) for name, frame in frames])
 
 
 def cleaned_claim_workload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the seven reports computed on the cleaned table; return their row counts."""
-    cleaned = publish(cleaning.clean_policies(policy_records(spark, data_dir)), "cleaned_policies")
+    cleaned = publish(clean_policies(spark, data_dir), "cleaned_policies")
     return report_plans.publish_reports(cleaning.as_report_input(cleaned), prefix="cleaned_")
 
 
