@@ -66,6 +66,15 @@ def test_long_texts_are_cut_where_the_ids_stay_the_same():
     assert [i for part in parts for i in encode(part)] == encode(text)
 
 
+def test_white_space_before_words_gets_the_same_ids():
+    path = jobs.tokenizer_path()
+    encode, fast = tokens.load_tokenizer(path).encode_ordinary, tokens.fast_encoder(path)
+    random = np.random.default_rng(5)
+    signs = list(" \n\t\u3000\x1c\x85\u200ba1'sL!é東\u0301")
+    texts = ["", "  ", "a  b", "def f():\n    return  1\n\n\n", *("".join(random.choice(signs, 25)) for _ in range(5000))]
+    assert [fast(t) for t in texts] == [encode(t) for t in texts]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert written(spark, docs, 16, 8) == []
