@@ -21,10 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.storage import saved
+from claimlens.llm.storage import rows_per_batch, saved
 
 SHARD_BYTES = 8 << 20
 ITEM_BYTES = 8 << 20
+# A row of the index has megabytes, so a task reads its shards in small groups.
+SHARDS_AT_ONCE = 2
 BLOCK = 128
 _NO_ID = 2 ** 63 - 1
 # Letters A-Z become lower case; every other ASCII character but digits and a-z parts terms.
@@ -104,7 +106,7 @@ def _build(shard_bytes: int):
 def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Index all documents; one row per shard.  Texts stay where they are read."""
     return saved(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-                 .mapInArrow(_build(shard_bytes), INDEX), "lexical-index")
+                 .mapInArrow(_build(shard_bytes), INDEX), "lexical-index", SHARDS_AT_ONCE)
 
 
 class _Scoring:
@@ -264,9 +266,11 @@ def search(index: DataFrame, items: DataFrame, count: int = 50) -> DataFrame:
         sought = {r["item"]: set(terms_of(r["text"])) for r in texts.collect()}
         distinct = sorted(set().union(*sought.values()))
         asked, scoring = pa.array(distinct, pa.binary()), _Scoring(docs, terms)
-        known = (index.select("terms", "sizes", "block_most", "block_least")
+        found = (index.select("terms", "sizes", "block_most", "block_least")
                  .mapInArrow(_statistics(asked), "term long, found_in long, most long, least long")
-                 .groupBy("term").agg(F.sum("found_in"), F.max("most"), F.min("least")).collect())
+                 .groupBy("term").agg(F.sum("found_in"), F.max("most"), F.min("least")))
+        with rows_per_batch(spark, SHARDS_AT_ONCE):
+            known = found.collect()
         bounds = {}
         for term, found_in, most, least in known:
             weight = scoring.weight(found_in)
@@ -274,7 +278,8 @@ def search(index: DataFrame, items: DataFrame, count: int = 50) -> DataFrame:
         lists = {item: sorted((bounds[t] for t in wanted if t in bounds), key=lambda b: (-b[2], b[0]))
                  for item, wanted in sought.items()}
         shared = spark.sparkContext.broadcast((asked, lists, scoring))
-        hits = saved(index.mapInArrow(_search(shared, count), "item long, doc_id long, score long"), "best-of-tasks")
+        with rows_per_batch(spark, SHARDS_AT_ONCE):
+            hits = saved(index.mapInArrow(_search(shared, count), "item long, doc_id long, score long"), "best-of-tasks")
         shared.destroy()
         results.append(hits)
     if not results:

@@ -7,8 +7,10 @@ from collections import Counter
 from math import floor, log
 
 import numpy as np
+import pyarrow.parquet as pq
 
-from claimlens.llm.ranking import build_index, pack, rank_documents, search, terms_of, unpack
+from claimlens.llm import ranking
+from claimlens.llm.ranking import SHARDS_AT_ONCE, build_index, pack, rank_documents, search, terms_of, unpack
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -50,6 +52,32 @@ def test_repeated_ids_missing_ids_and_empty_tables(spark):
     assert rank_documents(docs.limit(0), items).collect() == [] == rank_documents(docs, items.limit(0)).collect()
 
 
+def test_a_task_gets_its_shards_in_small_groups(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"red fox {i}") for i in range(40)], "doc_id long, text string").coalesce(1)
+    index = build_index(docs, 10)
+    groups = []
+    for path in index.inputFiles():
+        meta = pq.ParquetFile(path.removeprefix("file://")).metadata
+        groups += [meta.row_group(i).num_rows for i in range(meta.num_row_groups)]
+    assert sum(groups) > 10 and max(groups) <= SHARDS_AT_ONCE
+
+    plain = ranking._search
+
+    def checked(shared, count):
+        run, most = plain(shared, count), SHARDS_AT_ONCE
+
+        def bounded(batches):
+            for batch in batches:
+                assert batch.num_rows <= most
+                yield batch
+
+        return lambda batches: run(bounded(batches))
+
+    monkeypatch.setattr(ranking, "_search", checked)
+    items = spark.createDataFrame([(1, "fox")], "item_id int, text string")
+    assert search(index, items, 5).count() == 5
+
+
 def test_packed_numbers_and_terms():
     numbers = np.array([0, 1, 127, 128, 16383, 16384, 2 ** 21, 2 ** 28 - 1, 2 ** 28, 2 ** 35 - 1])
     assert unpack(pack(numbers)[0]).tolist() == numbers.tolist()
