@@ -22,12 +22,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.convert import MICROS_PER_DAY
-from claimlens.operators.boosting import BoostingSpec, fit_boosted_trees
+from claimlens.operators.boosting import BoostingSpec, fit_boosted_trees, fit_forest
 from claimlens.operators.features import fit_levels, fit_standardizer
 from claimlens.schema import NOMINAL_FEATURES, NUMERIC_FEATURES, ORDINAL_FEATURES, TARGET
 from claimlens.session import ensure_checkpoint_dir
@@ -51,8 +50,7 @@ def model_specs(scale: float = 1.0) -> dict[str, dict]:
     def n(x: int) -> int:
         return max(1, int(round(x * scale)))
     return {
-        "random_forest": dict(kind="forest", numTrees=n(200), maxDepth=12,
-                              featureSubsetStrategy="all", seed=42),
+        "random_forest": dict(kind="forest", trees=n(200), depth=12),
         "boosted_subsampled": dict(kind="boosted", rounds=n(100), depth=6, rate=0.05, row_share=0.8, feature_share=0.8),
         "boosted_deep": dict(kind="boosted", rounds=n(600), depth=8, rate=0.05),
     }
@@ -62,11 +60,7 @@ def _fit_trees(rows: DataFrame, spec: dict) -> Transformer:
     params = {k: v for k, v in spec.items() if k != "kind"}
     if spec["kind"] == "boosted":
         return fit_boosted_trees(rows, BoostingSpec(**params))
-    # Every task of a forest holds a few hundred MB of sums; few, well-filled partitions suit it.
-    parallel = rows.sparkSession.sparkContext.defaultParallelism
-    few = rows.coalesce(max(1, min(parallel, -(-rows.count() // 100_000))))
-    return RandomForestRegressor(featuresCol="_features", labelCol="_label",
-                                 predictionCol="_prediction", **params).fit(few)
+    return fit_forest(rows, **params)
 
 
 TIME_OF_DAY_SQL = ("CASE WHEN {c} IS NOT NULL THEN format_string('%02d:%02d:%02d.%06d', "
@@ -99,10 +93,9 @@ def _common_levels(rows: DataFrame, column: str, least: int) -> list[str]:
 def encode_rows(train: DataFrame, roles: FeatureRoles = FeatureRoles()) -> EncodedRows:
     """Fit the encoders on the training rows and write the encoded rows for the regressors.
 
-    Start times have microseconds, and nearly all of them differ.  Boosted trees
-    take every one as a level of its own, in ``_level``.  The forest keeps a number
-    per row and feature, so there a start time gets an indicator only when
-    ``LEAST_LEVEL_ROWS`` rows share it.
+    Start times have microseconds, and nearly all of them differ.  The trees take
+    every one as a level of its own, in ``_level``.  Those that ``LEAST_LEVEL_ROWS``
+    rows share get an indicator among the features as well.
     """
     ensure_checkpoint_dir(train.sparkSession)
     rows = complete_rows(train, roles)
