@@ -36,8 +36,13 @@ def _policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_row_ids(policy_records(spark, data_dir))
 
 
+def _kept(rows: DataFrame) -> DataFrame:
+    """The rows in memory, one part per core: training passes over them many times."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism).persist()
+
+
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.split(modelling.model_sample(_policies(spark, data_dir), keep_id=True))
+    return modelling.split(_kept(modelling.model_sample(_policies(spark, data_dir), keep_id=True)))
 
 
 def model_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +70,7 @@ def premium_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _comparison(spark: SparkSession, data_dir: str, parts: DataFrame | None = None) -> DataFrame:
-    parts = _split(spark, data_dir).persist() if parts is None else parts
+    parts = _kept(_split(spark, data_dir)) if parts is None else parts
     return modelling.compare_models(model_store(spark, data_dir), parts.where("split = 'train'"),
                                     parts.where("split = 'validation'"))
 
@@ -75,20 +80,21 @@ def premium_model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def premium_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = _split(spark, data_dir).persist()
+    parts = _kept(_split(spark, data_dir))
     comparison = _comparison(spark, data_dir, parts)
     name, m = modelling.holdout(model_store(spark, data_dir), parts.where("split = 'train'"),
                                 parts.where("split = 'test'"), comparison)
     return m.select(F.lit(name).alias("model"), "mae", "rmse", "rmsle")
 
 
-def _final(spark: SparkSession, data_dir: str):
+def _final(spark: SparkSession, data_dir: str, parts: DataFrame | None = None):
     store = model_store(spark, data_dir)
     name = modelling.final_model_name(store)
-    sample = modelling.model_sample(_policies(spark, data_dir)).persist()
+    parts = _kept(_split(spark, data_dir)) if parts is None else parts
     if name is None:
-        name = modelling.chosen_model(_comparison(spark, data_dir))
-    return modelling.final_model(store, sample, name)
+        name = modelling.chosen_model(_comparison(spark, data_dir, parts))
+    # The three parts together are the model sample.
+    return modelling.final_model(store, parts.drop("split"), name)
 
 
 def premium_model_final(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,12 +167,12 @@ def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_model_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole workflow; one row per model and split evaluated."""
-    parts = _split(spark, data_dir).persist()
+    parts = _kept(_split(spark, data_dir))
     comparison = _comparison(spark, data_dir, parts)
     store = model_store(spark, data_dir)
     name, test_m = modelling.holdout(store, parts.where("split = 'train'"),
                                      parts.where("split = 'test'"), comparison)
-    premium_model_final(spark, data_dir)
+    _final(spark, data_dir, parts)
     scored_export(spark, data_dir)
     val = comparison.select("model", F.lit("validation").alias("split"), "n", "mae", "rmse", "rmsle")
     test = test_m.select(F.lit(name).alias("model"), F.lit("test").alias("split"),

@@ -75,7 +75,7 @@ def _load_or_fit(spark: SparkSession, path: str, fit) -> PipelineModel:
         return PipelineModel.load(path)
     model = fit()
     _save(spark, model, path)
-    return PipelineModel.load(path)
+    return model
 
 
 def compare_models(store: str, train: DataFrame, validation: DataFrame,
