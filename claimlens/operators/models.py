@@ -103,8 +103,9 @@ def encode_rows(train: DataFrame, roles: FeatureRoles = FeatureRoles()) -> Encod
     prep = SQLTransformer(statement="SELECT *, " + TIME_OF_DAY_SQL.format(c=roles.instant)
                           + f" AS start_time, pmod(unix_micros({roles.instant}), {MICROS_PER_DAY}) AS _level FROM __THIS__")
     rows = prep.transform(rows.withColumn("_label", F.col(roles.target).cast("double")))
-    levels = fit_levels(rows, roles.ordinal)
-    nominal = {c: _common_levels(rows, c, 1) for c in roles.nominal if c != roles.instant}
+    texts = [c for c in roles.nominal if c != roles.instant]
+    levels = fit_levels(rows, [*roles.ordinal, *texts])
+    nominal = {c: levels[c] for c in texts}
     if roles.instant in roles.nominal:
         nominal["start_time"] = _common_levels(rows, "start_time", LEAST_LEVEL_ROWS)
     nominal = {c: found for c, found in nominal.items() if found}
