@@ -4,7 +4,7 @@ A fitted premium model is one ``PipelineModel``:
 
 1. the start instant becomes its UTC time of day (a text category);
 2. ordinal text columns get alphabetical codes, used by the trees as ordered
-   numbers;
+   numbers; NULL and unseen values get one above the highest;
 3. numeric columns are standardized with the training rows' mean and
    population deviation (literals in a ``SQLTransformer``); a missing value
    counts as the mean;
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.convert import MICROS_PER_DAY
-from claimlens.operators.boosting import BoostingSpec, fit_boosted_trees, fit_forest
+from claimlens.operators.boosting import BoostingSpec, bin_limits, fit_boosted_trees, fit_forest
 from claimlens.operators.features import fit_levels, fit_standardizer
 from claimlens.schema import NOMINAL_FEATURES, NUMERIC_FEATURES, ORDINAL_FEATURES, TARGET
 from claimlens.session import ensure_checkpoint_dir
@@ -56,11 +56,11 @@ def model_specs(scale: float = 1.0) -> dict[str, dict]:
     }
 
 
-def _fit_trees(rows: DataFrame, spec: dict) -> Transformer:
+def _fit_trees(encoded: EncodedRows, spec: dict) -> Transformer:
     params = {k: v for k, v in spec.items() if k != "kind"}
     if spec["kind"] == "boosted":
-        return fit_boosted_trees(rows, BoostingSpec(**params))
-    return fit_forest(rows, **params)
+        return fit_boosted_trees(encoded.rows, BoostingSpec(**params), encoded.limits)
+    return fit_forest(encoded.rows, **params, limits=encoded.limits)
 
 
 TIME_OF_DAY_SQL = ("CASE WHEN {c} IS NOT NULL THEN format_string('%02d:%02d:%02d.%06d', "
@@ -82,6 +82,8 @@ class EncodedRows:
     rows: DataFrame
     before: list[Transformer]
     after: Transformer
+    # The bins of the features and the number of rows, found once for all regressors.
+    limits: tuple[list, int]
 
 
 def _common_levels(rows: DataFrame, column: str, least: int) -> list[str]:
@@ -90,6 +92,15 @@ def _common_levels(rows: DataFrame, column: str, least: int) -> list[str]:
     return sorted(r[0] for r in found.select(column).collect())
 
 
+def _code_sql(column: str, levels: list[str]) -> str:
+    """The place of a text among its levels from 0; their number for NULL and other texts."""
+    if not levels:
+        return "0D"
+    # Hex digits spare any quoting of the texts.
+    texts = ", ".join(f"CAST(X'{text.encode().hex()}' AS STRING)" for text in levels)
+    return f"CAST(COALESCE(NULLIF(array_position(array({texts}), {column}), 0) - 1, {len(levels)}) AS DOUBLE)"
+
+
 def encode_rows(train: DataFrame, roles: FeatureRoles = FeatureRoles()) -> EncodedRows:
     """Fit the encoders on the training rows and write the encoded rows for the regressors.
 
@@ -109,7 +120,6 @@ def encode_rows(train: DataFrame, roles: FeatureRoles = FeatureRoles()) -> Encod
     if roles.instant in roles.nominal:
         nominal["start_time"] = _common_levels(rows, "start_time", LEAST_LEVEL_ROWS)
     nominal = {c: found for c, found in nominal.items() if found}
-    ordinal_idx = [StringIndexerModel.from_labels(levels[c], c, f"_ord_{c}", "keep") for c in roles.ordinal]
     std_terms = []
     for c in roles.numeric:
         mean, sd = stats[c]
@@ -118,11 +128,10 @@ def encode_rows(train: DataFrame, roles: FeatureRoles = FeatureRoles()) -> Encod
             expr = f"{expr} / {float(sd)!r}"
         # A missing value counts as the mean of the training rows.
         std_terms.append(f"COALESCE({expr}, 0D) AS _std_{c}")
-    # Adding 0.0 drops the indexers' nominal metadata, so trees split codes as ordered numbers.
-    ord_terms = [f"_ord_{c} + 0.0 AS _code_{c}" for c in roles.ordinal]
+    ord_terms = [f"{_code_sql(c, levels[c])} AS _code_{c}" for c in roles.ordinal]
     numeric_sql = SQLTransformer(statement="SELECT *, " + ", ".join(std_terms + ord_terms)
                                  + " FROM __THIS__")
-    stages = [prep, *ordinal_idx, numeric_sql]
+    stages = [prep, numeric_sql]
     if nominal:
         nominal_idx = [StringIndexerModel.from_labels(found, c, f"_nom_{c}", "keep")
                        for c, found in nominal.items()]
@@ -135,17 +144,17 @@ def encode_rows(train: DataFrame, roles: FeatureRoles = FeatureRoles()) -> Encod
         + [f"_hot_{c}" for c in nominal],
         outputCol="_features", handleInvalid="keep"))
     usable = [f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in roles.numeric]
-    usable += [f"({c} IS NULL OR _ord_{c} < {len(levels[c])})" for c in roles.ordinal]
+    usable += [f"({c} IS NULL OR _code_{c} < {len(levels[c])})" for c in roles.ordinal]
     mask = SQLTransformer(statement=(
         "SELECT *, CASE WHEN " + " AND ".join(usable)
         + f" THEN _prediction END AS {PREDICTION} FROM __THIS__"))
     encoded = PipelineModel(stages[1:]).transform(rows).select("_features", "_level", "_label").checkpoint()
-    return EncodedRows(encoded, stages, mask)
+    return EncodedRows(encoded, stages, mask, bin_limits(encoded))
 
 
 def fit_regressor(encoded: EncodedRows, spec: dict) -> PipelineModel:
     """Fit one regressor on encoded rows; the result takes rows as they were before encoding."""
-    return PipelineModel([*encoded.before, _fit_trees(encoded.rows, spec), encoded.after])
+    return PipelineModel([*encoded.before, _fit_trees(encoded, spec), encoded.after])
 
 
 def fit_premium_model(train: DataFrame, spec: dict, roles: FeatureRoles = FeatureRoles()) -> PipelineModel:

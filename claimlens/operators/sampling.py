@@ -98,9 +98,12 @@ def rank_parts(df: DataFrame, cuts: Sequence[int], seed: int, total: int | None
     return outside.unionByName(border).drop("_u")
 
 
-def sample_exact(df: DataFrame, n: int, seed: int = 101, keep_id: bool = False) -> DataFrame:
-    """Exactly ``n`` whole rows, uniform without replacement; fewer rows is an error."""
-    total = df.count()
+def sample_exact(df: DataFrame, n: int, seed: int = 101, keep_id: bool = False, total: int | None = None) -> DataFrame:
+    """Exactly ``n`` whole rows, uniform without replacement; fewer rows is an error.
+
+    ``total`` is the number of rows in ``df``, if known.
+    """
+    total = df.count() if total is None else total
     if total < n:
         raise ValueError(f"cannot sample {n} rows from {total}")
     return rank_parts(df, [n], seed, total, keep_id=keep_id).where("_part = 0").drop("_part")

@@ -39,7 +39,7 @@ def model_sample(policies: DataFrame, n: int = SAMPLE_ROWS, seed: int = MODEL_SE
     """Exactly ``n`` eligible rows, or a third of them where there are fewer than ``n``."""
     rows = eligible_rows(policies)
     total = rows.count()
-    return sampling.sample_exact(rows, n if total >= n else total // 3, seed, keep_id)
+    return sampling.sample_exact(rows, n if total >= n else total // 3, seed, keep_id, total)
 
 
 def export_sample(policies: DataFrame, n: int = SAMPLE_ROWS, seed: int = EXPORT_SEED,
