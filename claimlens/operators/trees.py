@@ -77,7 +77,8 @@ class _Rows:
                 groups.append((place * self.sizes[f] + self.bins[:, f], [*members, f]))
             else:
                 groups.append((self.bins[:, f].astype(np.int64), [f]))
-        self.joint = [(place, *self._parts_below(members)) for place, members in groups]
+        # A feature has at most 256 bins.  Bytes keep these columns in the processor's cache.
+        self.joint = [(place.astype(np.uint8), *self._parts_below(members)) for place, members in groups]
 
     def _parts_below(self, members: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """For features counted together, which joint bins lie in each bin of a feature or a lower one; the places of these bins."""
@@ -180,10 +181,10 @@ def _grow(data: _Rows, rest: np.ndarray, weight: np.ndarray, allowed: np.ndarray
             fewer = np.arange(0, nodes, 2) + (n[1::2] < n[::2])
             chosen = np.zeros(nodes + 1, bool)
             chosen[fewer] = True
-            rows = np.flatnonzero(chosen[slot] & used)
-            counted = slot[rows] >> 1
+            rows = np.flatnonzero(chosen.take(slot) & used)
+            counted = slot.take(rows) >> 1
         part = len(fewer) * cells
-        sent = [data.below(rows, counted, weighted[rows], None if once else weight[rows], len(fewer)).ravel()]
+        sent = [data.below(rows, counted, weighted.take(rows), None if once else weight.take(rows), len(fewer)).ravel()]
         if allowed[width]:
             sent.append(data.best_levels(slot, weighted, weight, ends, total, n, spec.penalty).ravel())
         sent = exchange(np.concatenate(sent))
@@ -212,18 +213,22 @@ def _grow(data: _Rows, rest: np.ndarray, weight: np.ndarray, allowed: np.ndarray
         n = np.stack((left_n, n - left_n), 1)[split].ravel()
         children = np.stack((2 * places + 1, 2 * places + 2), 1)[split].ravel()
         value[children] = total / np.maximum(n + spec.penalty, 1e-9)
-        # Rows in no open node, or in one that stays whole, have a last entry of their own.
-        by, most = np.append(tested, 0)[slot], np.append(bin_of, 0)[slot]
-        right = bins[data.first_bins + np.minimum(by, width - 1)] > most
-        if (tested == width).any():
-            alone = np.flatnonzero(by == width)
+        # Rows in no open node have a last entry of their own.
+        at = np.append(np.minimum(tested, width - 1), 0).take(slot)
+        at += data.first_bins
+        right = bins.take(at) > np.append(bin_of, 0).astype(np.uint8).take(slot)
+        by_level = np.append(tested == width, False)
+        if by_level.any():
+            alone = np.flatnonzero(by_level.take(slot))
             right[alone] = data.level[alone] != limit[slot[alone]]
-        child = np.full(nodes + 1, len(children))
-        child[:-1][split] = 2 * np.arange(split.sum())
-        slot = child[slot]
-        moved = slot < len(children)
-        slot += right & moved
-        node = np.where(moved, np.append(children, 0)[slot], node)
+        # Where rows of each node go, left and right: to its children, or nowhere.
+        after, slot_of = np.repeat(np.arange(size), 2), np.full(size, len(children))
+        after[(2 * places[split, None] + [0, 1]).ravel()] = children
+        slot_of[children] = np.arange(len(children))
+        node *= 2
+        node += right
+        node = after.take(node)
+        slot = slot_of.take(node)
         places = children
     return feature, threshold, value * spec.rate, node
 
