@@ -18,8 +18,10 @@ Encoders and statistics are fitted on the training rows only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -110,15 +112,19 @@ def encode_rows(train: DataFrame, roles: FeatureRoles = FeatureRoles()) -> Encod
     """
     ensure_checkpoint_dir(train.sparkSession)
     rows = complete_rows(train, roles)
-    stats = fit_standardizer(rows, roles.numeric)
     prep = SQLTransformer(statement="SELECT *, " + TIME_OF_DAY_SQL.format(c=roles.instant)
                           + f" AS start_time, pmod(unix_micros({roles.instant}), {MICROS_PER_DAY}) AS _level FROM __THIS__")
     rows = prep.transform(rows.withColumn("_label", F.col(roles.target).cast("double")))
     texts = [c for c in roles.nominal if c != roles.instant]
-    levels = fit_levels(rows, [*roles.ordinal, *texts])
+    # Three small jobs at the same time, as starting each takes longer than its work.
+    with ThreadPoolExecutor(3) as pool:
+        fits = [pool.submit(inheritable_thread_target(train.sparkSession)(fit), rows, *args) for fit, *args in (
+            (fit_standardizer, roles.numeric), (fit_levels, [*roles.ordinal, *texts]),
+            (_common_levels, "start_time", LEAST_LEVEL_ROWS))]
+        stats, levels, times = [f.result() for f in fits]
     nominal = {c: levels[c] for c in texts}
     if roles.instant in roles.nominal:
-        nominal["start_time"] = _common_levels(rows, "start_time", LEAST_LEVEL_ROWS)
+        nominal["start_time"] = times
     nominal = {c: found for c, found in nominal.items() if found}
     std_terms = []
     for c in roles.numeric:
@@ -128,17 +134,19 @@ def encode_rows(train: DataFrame, roles: FeatureRoles = FeatureRoles()) -> Encod
             expr = f"{expr} / {float(sd)!r}"
         # A missing value counts as the mean of the training rows.
         std_terms.append(f"COALESCE({expr}, 0D) AS _std_{c}")
-    ord_terms = [f"{_code_sql(c, levels[c])} AS _code_{c}" for c in roles.ordinal]
-    numeric_sql = SQLTransformer(statement="SELECT *, " + ", ".join(std_terms + ord_terms)
+    # Start times can have thousands of levels, for which an indexer's hash table is faster.
+    indexed = [c for c in nominal if c == "start_time"]
+    code_terms = [f"{_code_sql(c, levels[c])} AS _code_{c}" for c in roles.ordinal]
+    code_terms += [f"{_code_sql(c, found)} AS _nom_{c}" for c, found in nominal.items() if c not in indexed]
+    numeric_sql = SQLTransformer(statement="SELECT *, " + ", ".join(std_terms + code_terms)
                                  + " FROM __THIS__")
-    stages = [prep, numeric_sql]
+    stages = [prep, numeric_sql, *[StringIndexerModel.from_labels(nominal[c], c, f"_nom_{c}", "keep") for c in indexed]]
     if nominal:
-        nominal_idx = [StringIndexerModel.from_labels(found, c, f"_nom_{c}", "keep")
-                       for c, found in nominal.items()]
         # The last index stands for NULL and unseen levels; it gets no indicator.
         one_hot = OneHotEncoder(inputCols=[f"_nom_{c}" for c in nominal],
                                 outputCols=[f"_hot_{c}" for c in nominal], dropLast=True)
-        stages += [*nominal_idx, one_hot.fit(PipelineModel(nominal_idx).transform(rows))]
+        highest = [F.lit(float(len(found))).alias(f"_nom_{c}") for c, found in nominal.items()]
+        stages.append(one_hot.fit(train.sparkSession.range(1).select(*highest)))
     stages.append(VectorAssembler(
         inputCols=[f"_std_{c}" for c in roles.numeric] + [f"_code_{c}" for c in roles.ordinal]
         + [f"_hot_{c}" for c in nominal],
