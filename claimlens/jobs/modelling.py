@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -69,36 +70,35 @@ def premium_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("n", mean.alias("mean_premium"), "mae", "rmse", "rmsle")
 
 
-def _comparison(spark: SparkSession, data_dir: str, parts: DataFrame | None = None) -> DataFrame:
-    parts = _kept(_split(spark, data_dir)) if parts is None else parts
-    return modelling.compare_models(model_store(spark, data_dir), parts.where("split = 'train'"),
-                                    parts.where("split = 'validation'"))
+def _comparison(store: str, parts: DataFrame, meanwhile: Callable[[], None] | None = None) -> DataFrame:
+    return modelling.compare_models(store, parts.where("split = 'train'"), parts.where("split = 'validation'"),
+                                    meanwhile=meanwhile)
 
 
 def premium_model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _comparison(spark, data_dir).select("model", "mae", "rmse", "rmsle")
+    comparison = _comparison(model_store(spark, data_dir), _kept(_split(spark, data_dir)))
+    return comparison.select("model", "mae", "rmse", "rmsle")
 
 
 def premium_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = _kept(_split(spark, data_dir))
-    comparison = _comparison(spark, data_dir, parts)
-    name, m = modelling.holdout(model_store(spark, data_dir), parts.where("split = 'train'"),
+    store, parts = model_store(spark, data_dir), _kept(_split(spark, data_dir))
+    comparison = _comparison(store, parts)
+    name, m = modelling.holdout(store, parts.where("split = 'train'"),
                                 parts.where("split = 'test'"), comparison)
     return m.select(F.lit(name).alias("model"), "mae", "rmse", "rmsle")
 
 
-def _final(spark: SparkSession, data_dir: str, parts: DataFrame | None = None):
-    store = model_store(spark, data_dir)
-    name = modelling.final_model_name(store)
-    parts = _kept(_split(spark, data_dir)) if parts is None else parts
-    if name is None:
-        name = modelling.chosen_model(_comparison(spark, data_dir, parts))
+def _final(store: str, parts: DataFrame) -> tuple[PipelineModel, DataFrame]:
     # The three parts together are the model sample.
-    return modelling.final_model(store, parts.drop("split"), name)
+    sample, name, encoded = parts.drop("split"), modelling.final_model_name(store), []
+    if name is None:
+        # Whichever candidate is chosen, the final model learns from the same rows: they are encoded while these train.
+        name = modelling.chosen_model(_comparison(store, parts, lambda: encoded.append(models.encode_rows(sample))))
+    return modelling.final_model(store, sample, name, encoded=encoded[0] if encoded else None)
 
 
 def premium_model_final(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, summary = _final(spark, data_dir)
+    _, summary = _final(model_store(spark, data_dir), _kept(_split(spark, data_dir)))
     return summary
 
 
@@ -108,7 +108,7 @@ def final_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     path = os.path.join(store, "final", "model")
     if modelling.final_model_name(store) is not None:
         return PipelineModel.load(path)
-    model, _ = _final(spark, data_dir)
+    model, _ = _final(store, _kept(_split(spark, data_dir)))
     return model
 
 
@@ -167,12 +167,11 @@ def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_model_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole workflow; one row per model and split evaluated."""
-    parts = _kept(_split(spark, data_dir))
-    comparison = _comparison(spark, data_dir, parts)
-    store = model_store(spark, data_dir)
+    store, parts = model_store(spark, data_dir), _kept(_split(spark, data_dir))
+    _final(store, parts)
+    comparison = _comparison(store, parts)
     name, test_m = modelling.holdout(store, parts.where("split = 'train'"),
                                      parts.where("split = 'test'"), comparison)
-    _final(spark, data_dir, parts)
     scored_export(spark, data_dir)
     val = comparison.select("model", F.lit("validation").alias("split"), "n", "mae", "rmse", "rmsle")
     test = test_m.select(F.lit(name).alias("model"), F.lit("test").alias("split"),

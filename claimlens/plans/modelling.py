@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -78,9 +79,12 @@ def _load_or_fit(spark: SparkSession, path: str, fit) -> PipelineModel:
     return model
 
 
-def compare_models(store: str, train: DataFrame, validation: DataFrame,
-                   specs: dict[str, dict] | None = None) -> DataFrame:
-    """Fit all candidates at the same time on the training rows; metrics on the validation rows."""
+def compare_models(store: str, train: DataFrame, validation: DataFrame, specs: dict[str, dict] | None = None,
+                   meanwhile: Callable[[], None] | None = None) -> DataFrame:
+    """Fit all candidates at the same time on the training rows; metrics on the validation rows.
+
+    ``meanwhile`` is called while they train, for work that needs none of them.
+    """
     spark = train.sparkSession
     specs = models.model_specs() if specs is None else specs
     out = os.path.join(store, "comparison")
@@ -89,14 +93,22 @@ def compare_models(store: str, train: DataFrame, validation: DataFrame,
     encoded = models.encode_rows(train)
 
     def measured(name: str) -> tuple:
-        model = _load_or_fit(spark, os.path.join(store, "candidates", name),
-                             lambda: models.fit_regressor(encoded, specs[name]))
-        m = evaluate(model, validation).first()
+        path = os.path.join(store, "candidates", name)
+        if committed(spark, path + "_done"):
+            m = evaluate(PipelineModel.load(path), validation).first()
+        else:
+            model = models.fit_regressor(encoded, specs[name])
+            saving = pool.submit(inheritable_thread_target(spark)(_save), spark, model, path)
+            m = evaluate(model, validation).first()
+            saving.result()
         return name, m["n"], m["mae"], m["rmse"], m["rmsle"]
 
-    # A boosted model keeps few tasks busy, which leaves room for the other fits.
-    with ThreadPoolExecutor(len(specs)) as pool:
-        parts = list(pool.map(inheritable_thread_target(spark)(measured), specs))
+    # A boosted model keeps few tasks busy, which leaves room for the other fits.  Each is measured while it is saved.
+    with ThreadPoolExecutor(2 * len(specs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(measured), name) for name in specs]
+        if meanwhile is not None:
+            meanwhile()
+        parts = [r.result() for r in running]
     spark.createDataFrame(parts, "model string, n bigint, mae double, rmse double, rmsle double") \
         .coalesce(1).write.parquet(out)
     return spark.read.parquet(out)
@@ -149,13 +161,16 @@ def manifest_frame(policies: DataFrame) -> DataFrame:
         "numeric_columns array<string>, ordinal_columns array<string>, nominal_columns array<string>")
 
 
-def final_model(store: str, sample: DataFrame, name: str,
-                specs: dict[str, dict] | None = None) -> tuple[PipelineModel, DataFrame]:
-    """Refit encoders and the chosen model on the whole sample; save it with its manifest."""
+def final_model(store: str, sample: DataFrame, name: str, specs: dict[str, dict] | None = None,
+                encoded: models.EncodedRows | None = None) -> tuple[PipelineModel, DataFrame]:
+    """Refit encoders and the chosen model on the whole sample; save it with its manifest.
+
+    ``encoded`` is the sample as ``encode_rows`` returns it, if known.
+    """
     spark = sample.sparkSession
     specs = models.model_specs() if specs is None else specs
     path = os.path.join(store, "final", "model")
-    model = _load_or_fit(spark, path, lambda: models.fit_premium_model(sample, specs[name]))
+    model = _load_or_fit(spark, path, lambda: models.fit_regressor(encoded or models.encode_rows(sample), specs[name]))
     manifest = os.path.join(store, "final", "feature_manifest")
     if not committed(spark, manifest):
         manifest_frame(sample).coalesce(1).write.json(manifest)

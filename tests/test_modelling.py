@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -206,3 +207,23 @@ def test_all_unseen_levels_are_reported(spark):
     with pytest.raises(features.UnseenLevelError) as error:
         features.ordinal_codes(rows, "id", {"a": ["level0"]})
     assert all(f"level{i}" in str(error.value) for i in range(1, 9))
+
+
+def test_work_without_a_chosen_model_goes_on_while_candidates_train(spark, small_dir, tmp_path, monkeypatch):
+    parts = modelling.split(modelling.model_sample(policy_records(spark, small_dir), n=300)).persist()
+    train, validation = (parts.where(F.col("split") == name) for name in ("train", "validation"))
+    specs, store, called = {"boosted_subsampled": models.model_specs(0.02)["boosted_subsampled"]}, str(tmp_path), Event()
+    fit = models.fit_regressor
+
+    def patient_fit(*args):
+        assert called.wait(60)
+        return fit(*args)
+
+    monkeypatch.setattr(models, "fit_regressor", patient_fit)
+    assert modelling.compare_models(store, train, validation, specs, called.set).first()["n"] == 60
+    encoded = models.encode_rows(parts.drop("split"))
+    # Text levels are coded by one expression: few stages are saved and loaded.
+    assert len(encoded.before) <= 4
+    monkeypatch.setattr(models, "encode_rows", None)
+    _, summary = modelling.final_model(store, parts, "boosted_subsampled", specs, encoded)
+    assert summary.first()["n_training_rows"] == 300
