@@ -12,6 +12,7 @@ from claimlens.operators.drift import distribution_distances
 from claimlens.operators.running import running_totals
 from claimlens.plans import policy_history
 from claimlens.schema import POLICY_COLUMNS
+from claimlens.sources.publish import saved
 from claimlens.sources.tables import policy_feed
 from tests.conftest import assert_frames_match, assert_matches_sql, duck
 
@@ -56,6 +57,31 @@ def test_versions_of_an_id_in_many_partitions(spark):
     assert sum(r.id >= 100 for r in got) == 100
 
 
+def test_long_versions_repeated_lines_and_lines_without_id(spark, monkeypatch):
+    # Policy 7 keeps its values over whole partitions; every line is delivered twice.
+    rows = [("7", "10" if n < 210 or n >= 390 else "20", "f", n) for n in range(400)]
+    rows += [(i, None, "g", n) for n, i in enumerate([None, "", "x", "8", " 8.0 "])]
+    empty = [F.lit(None).cast("string").alias(c) for c in POLICY_COLUMNS if c not in ("id", "premium_amount")]
+    lines = spark.createDataFrame(rows * 2, "id string, premium_amount string, source_file string, line_no long").select(
+        "*", *empty, F.timestamp_seconds("line_no").alias("received_at")).repartition(5)
+    written = []
+    monkeypatch.setattr(policy_history, "saved", lambda df, name: written.append(df) or saved(df, name))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "100")
+    try:
+        got = policy_history.version_history(lines).orderBy("id", "version").collect()
+        assert policy_history.version_history(lines.limit(0)).collect() == []
+        after, before = written[0]._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    seconds = [(r.id, r.version, r.valid_from.timestamp(), r.valid_to and r.valid_to.timestamp(), r.premium_amount) for r in got]
+    assert seconds == [(7, 1, 0, 210, 10), (7, 2, 210, 390, 20), (7, 3, 390, None, 10), (8, 1, 3, None, None)]
+    # One table is written on the way, and lines are converted once, after they are dealt out.
+    assert len(written) == 2  # one for each call
+    assert "decimal(38,18)" in after and "decimal(38,18)" not in before
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_recovered_policies_keep_their_new_ids(spark, request, tmp_path, which):
     data_dir = request.getfixturevalue(which)
