feed_stream_upsert: write the first batch of a keyed table in one pass

Symptom: Loading the feed into an empty keyed table stored a copy of the whole converted batch and then went over that copy twice.
Evidence: The plan held two scans of the cached batch and three exchanges. The first pass only looked up which buckets to merge with, and an empty table has none.
Fix: The first batch is reduced to one row per key and written directly, and its buckets are read from the folders written. Later batches merge as before.
Effect: at 1 GB of input CPU 1067 -> 994 s, shuffle 3.78 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 1.01 GB, longest task 57 -> 55 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5255 -> 4610 s, shuffle 22.68 -> 22.68 GB, spill 5.99 -> 0.00 GB, read 22.97 -> 6.07 GB, longest task 93 -> 93 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1313 -> 1078 s, shuffle 6.33 -> 6.33 GB, spill 1.92 -> 2.05 GB, read 4.22 -> 1.38 GB, longest task 76 -> 58 s, peak JVM execution memory of a task 805 -> 906 MB.

@@ -14,8 +14,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from claimlens.sources.publish import latest_committed, new_version
+from claimlens.sources.publish import latest_committed, new_version, partition_values
 
 BUCKETS = 16
 
@@ -29,6 +30,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, key: str, schema_ddl: str, buckets: int = BUCKETS):
         self.spark, self.root, self.key, self.schema_ddl, self.buckets = spark, root, key, schema_ddl, buckets
+        self.columns = StructType.fromDDL(schema_ddl).names
 
     def _manifest(self) -> dict:
         path = latest_committed(self.spark, os.path.join(self.root, "manifests"))
@@ -55,20 +57,35 @@ class KeyedTable:
         if batch_id <= manifest["batch"]:
             return
         bucket = F.pmod(F.xxhash64(self.key), F.lit(manifest["buckets"])).cast("int")
+        folder = os.path.join(self.root, "files", new_version())
+        if manifest["folders"]:
+            touched = self._merge(batch, bucket, choose, manifest["folders"], folder)
+        else:
+            # Nothing to merge with, so the batch is read once and the buckets are known from what was written.
+            self._write(batch, bucket, choose, folder)
+            touched = partition_values(self.spark, folder, "bucket")
+        if not touched:
+            return
+        manifest["folders"].update({b: os.path.join(folder, f"bucket={b}") for b in touched})
+        manifest["batch"] = batch_id
+        self.spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.text(
+            os.path.join(self.root, "manifests", f"{batch_id:012d}-{new_version()}"))
+
+    def _merge(self, batch: DataFrame, bucket: Column, choose: Callable[[Column], Column],
+               folders: dict[str, str], folder: str) -> list[str]:
+        """Write the buckets that a batch touches, their present rows included; return their names."""
         new = batch.persist()
         try:
             touched = [str(r[0]) for r in new.select(bucket).distinct().collect()]
-            if not touched:
-                return
-            old = self._rows([manifest["folders"][b] for b in touched if b in manifest["folders"]])
-            row = F.struct(*[F.col(c) for c in old.columns])
-            merged = (old.unionByName(new.select(old.columns)).groupBy(self.key).agg(choose(row).alias("row"))
-                      .select("row.*").withColumn("bucket", bucket))
-            folder = os.path.join(self.root, "files", new_version())
-            merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+            if touched:
+                old = self._rows([folders[b] for b in touched if b in folders])
+                self._write(old.unionByName(new.select(old.columns)), bucket, choose, folder)
         finally:
             new.unpersist()
-        manifest["folders"].update({b: os.path.join(folder, f"bucket={b}") for b in touched})
-        manifest["batch"] = batch_id
-        self.spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.text(
-            os.path.join(self.root, "manifests", f"{batch_id:012d}-{new_version()}"))
+        return touched
+
+    def _write(self, rows: DataFrame, bucket: Column, choose: Callable[[Column], Column], folder: str) -> None:
+        """Write the row of every key that ``choose`` keeps, by bucket."""
+        row = F.struct(*[F.col(c) for c in self.columns])
+        kept = rows.groupBy(self.key).agg(choose(row).alias("row")).select("row.*").withColumn("bucket", bucket)
+        kept.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)

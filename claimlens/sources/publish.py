@@ -116,6 +116,11 @@ def latest_committed(spark: SparkSession, root: str) -> str | None:
     return markers[-1].rsplit("/", 1)[0] if markers else None
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of ``column`` by which the table in ``folder`` is partitioned."""
+    return [path.rsplit("=", 1)[1] for path in _glob(spark, os.path.join(folder, f"{column}=*"))]
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch under ``root`` exactly once.
 
