@@ -38,6 +38,7 @@ def beam_search(points: np.ndarray, links: np.ndarray, start: int, queries: np.n
     seen[:, n] = seen[:, start] = True
     places = np.full((count, beam), -1)
     near = np.full((count, beam), -np.inf, points.dtype)
+    worst = np.full(count, -np.inf, points.dtype)
     waiting = np.zeros((count, beam), bool)
     places[:, 0], near[:, 0], waiting[:, 0] = start, queries @ points[start], True
     while True:
@@ -49,11 +50,15 @@ def beam_search(points: np.ndarray, links: np.ndarray, start: int, queries: np.n
         new = links[places[rows, best[rows]]]
         old = seen[rows[:, None], new]
         seen[rows[:, None], new] = True
-        products = np.matmul(points[np.minimum(new, n - 1)], queries[rows][:, :, None])[:, :, 0]
+        products = np.matmul(points.take(new, 0, mode="clip"), queries[rows][:, :, None])[:, :, 0]
         products[old] = -np.inf
+        # Most steps meet no point better than the worst that is kept; they leave the beam as it is.
+        better = ~(products <= worst[rows, None]).all(1)
+        rows, new, old, products = rows[better], new[better], old[better], products[better]
         all_near = np.concatenate((near[rows], products), 1)
         keep = np.argpartition(-all_near, beam - 1, 1)[:, :beam]
         near[rows] = kept = np.take_along_axis(all_near, keep, 1)
+        worst[rows] = kept.min(1)
         places[rows] = np.take_along_axis(np.concatenate((places[rows], new), 1), keep, 1)
         waiting[rows] = np.take_along_axis(np.concatenate((waiting[rows], ~old), 1), keep, 1) & (kept > -np.inf)
     places[near == -np.inf] = -1

@@ -40,3 +40,18 @@ def test_copies_lengths_and_unusable_vectors(spark):
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in got] == [
         (q, n + 1, i, s) for q in good for n, (i, s) in enumerate(exact(vectors, q, 5))]
     assert neighbours.nearest(table.limit(0), table).count() == 0
+
+
+def test_only_steps_that_meet_better_points_change_the_beam(monkeypatch):
+    points = np.random.default_rng(5).normal(size=(600, 8))
+    links, start = neighbours.build_graph(points)
+    partition, merged = np.argpartition, []
+
+    def note(values, kth, axis):
+        merged.extend((values[:, kth + 1:].min(1) < values[:, :kth + 1].max(1)).tolist())
+        return partition(values, kth, axis)
+
+    monkeypatch.setattr(np, "argpartition", note)
+    places, near = neighbours.beam_search(points, links, start, points[:50])
+    assert merged and all(merged)
+    assert np.allclose(near[:, :20], (points[places[:, :20]] * points[:50, None]).sum(2))
